@@ -1,0 +1,20 @@
+"""Joins against small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``facts`` with a dimension table, broadcasting it only when its size is proven small.
+
+    The row count is checked with a bounded ``limit`` count; a larger
+    dimension falls back to an ordinary shuffled join.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return facts.join(F.broadcast(dim) if small else dim, on=on, how=how)

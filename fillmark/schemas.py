@@ -69,13 +69,13 @@ TAPE = T.StructType(
 TAPE_COLUMNS = TAPE.fieldNames()
 
 # One trade object inside a fetched page body. Numbers arrive either quoted or
-# bare; both are read as text and cast once to the exact decimal type.
+# bare; the JSON reader parses both exactly into the decimal type.
 PAGE_TRADE = T.StructType(
     [
         T.StructField("id", T.LongType()),
-        T.StructField("price", T.StringType()),
-        T.StructField("qty", T.StringType()),
-        T.StructField("quoteQty", T.StringType()),
+        T.StructField("price", TAPE_DEC),
+        T.StructField("qty", TAPE_DEC),
+        T.StructField("quoteQty", TAPE_DEC),
         T.StructField("time", T.LongType()),
         T.StructField("isBuyerMaker", T.BooleanType()),
         T.StructField("isBestMatch", T.BooleanType()),
