@@ -218,3 +218,106 @@ def page_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def page_chain_walk(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_chain_walk(T.read_tape_pages(spark, root), PAGE_WALK_DAY)
+
+
+# --- jobs that store tables ----------------------------------------------------------------------------
+# Each run writes under a fresh folder of the session's shared folder and returns what it stored.
+
+def _store_with_history(spark: SparkSession, root: str, job: str):
+    from fillmark.plans.loads import Store
+    from fillmark.session import run_dir
+
+    store = Store(spark, run_dir(spark, job))
+    history_rows = store.results.stage(T.read_price_improvements(spark, root), "history_seed")
+    store.results.replace_partitions(history_rows, [r.asDict() for r in history_rows.select("day").distinct().collect()])
+    return store
+
+
+def _tape_days(spark: SparkSession, root: str, symbol: str) -> list:
+    """UTC days the stored tape of ``symbol`` covers (a short list of dates)."""
+    from pyspark.sql import functions as F
+
+    from fillmark.functions.time import ms_day
+
+    t = T.read_tape(spark, root).where(F.col("symbol") == symbol)
+    return sorted(r.day for r in t.select(ms_day("time").alias("day")).distinct().collect())
+
+
+def fill_extract_load(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import RAW_FILLS, load_fills
+    from fillmark.schemas import FILL_EXTRACT_COLUMNS
+    from fillmark.session import run_dir
+    from fillmark.sinks.tables import PartitionedTable
+
+    table = PartitionedTable(spark, run_dir(spark, "fill_extract_load"), RAW_FILLS, ["day"])
+    load_fills(table, T.read_fills(spark, root))
+    return table.read().select(*FILL_EXTRACT_COLUMNS, "day")
+
+
+def tape_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import ingest_pages, raw_tape_table
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "tape_page_ingest")
+    table = raw_tape_table(spark, f"{base}/raw_tape")
+    ingest_pages(table, T.read_tape_pages(spark, root), quarantine_path=f"{base}/failed_pages")
+    return table.read()
+
+
+def tape_page_merge(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import ingest_pages, merge_trades, raw_tape_table
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "tape_page_merge")
+    table = raw_tape_table(spark, f"{base}/raw_tape")
+    merge_trades(table, T.read_tape(spark, root))
+    ingest_pages(table, T.read_tape_pages(spark, root))
+    return table.read().drop("day")
+
+
+def fill_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import keyed_fills_table, upsert_fills
+    from fillmark.session import run_dir
+
+    table = keyed_fills_table(spark, run_dir(spark, "fill_upsert"))
+    upsert_fills(table, T.read_fills(spark, root))
+    return table.read().drop("delivery_times", "day")
+
+
+def fills_sql_store(spark: SparkSession, root: str) -> DataFrame:
+    """Append the fills to an in-process Derby database table and read them back."""
+    import uuid
+
+    from fillmark.sinks.jdbc import append_jdbc, read_jdbc
+
+    url = f"jdbc:derby:memory:fillmark_{uuid.uuid4().hex[:12]};create=true"
+    append_jdbc(T.read_fills(spark, root), url, "FILLS")
+    return read_jdbc(spark, url, "FILLS")
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily job for every logical date whose previous day the stored tape covers."""
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from fillmark.plans.daily import run_day
+    from fillmark.plans.inputs import SYMBOL
+
+    store = _store_with_history(spark, root, "daily_run")
+    fills, tape = _ft(spark, root)
+    days = _tape_days(spark, root, SYMBOL)
+    for d in days:
+        run_day(spark, store, fills, tape, d + _dt.timedelta(days=1))
+    return store.results.read().where(F.col("day").isin(days))
+
+
+def backfill_days(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill every day the stored tape covers into a copy of the stored result table."""
+    from fillmark.plans.daily import backfill
+    from fillmark.plans.inputs import SYMBOL
+
+    store = _store_with_history(spark, root, "backfill_days")
+    days = _tape_days(spark, root, SYMBOL)
+    fills, tape = _ft(spark, root)
+    return backfill(spark, store, fills, tape, days[0], days[-1])
