@@ -321,3 +321,77 @@ def backfill_days(spark: SparkSession, root: str) -> DataFrame:
     days = _tape_days(spark, root, SYMBOL)
     fills, tape = _ft(spark, root)
     return backfill(spark, store, fills, tape, days[0], days[-1])
+
+
+# --- streaming jobs, run over the stored tables as file streams until all files are processed -----------
+
+def _stream_dirs(spark: SparkSession, job: str):
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, job)
+    return base, f"{base}/_checkpoint"
+
+
+def streaming_tape_ticks(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.streaming.jobs import stream_tape_ticks, ticks_table
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, "streaming_tape_ticks")
+    table = ticks_table(spark, f"{base}/ticks")
+    stream_tape_ticks(spark, read_table_stream(spark, root, "tape"), table, ckpt)
+    return table.read().select("symbol", "time", "vwap", "qty", "trades")
+
+
+def streaming_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import raw_tape_table
+    from fillmark.streaming.jobs import stream_page_ingest
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, "streaming_page_ingest")
+    table = raw_tape_table(spark, f"{base}/raw_tape")
+    stream_page_ingest(spark, read_table_stream(spark, root, "tape_pages"), table, f"{base}/failed_pages", ckpt)
+    return table.read()
+
+
+def streaming_fill_landing(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.loads import keyed_fills_table
+    from fillmark.streaming.jobs import stream_fill_landing
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, "streaming_fill_landing")
+    table = keyed_fills_table(spark, f"{base}/fills")
+    stream_fill_landing(spark, read_table_stream(spark, root, "fills"), table, ckpt)
+    return table.read().drop("delivery_times", "day")
+
+
+def streaming_late_fill_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.sinks.tables import PartitionedTable
+    from fillmark.streaming.jobs import ALERTS, ARRIVALS, stream_late_fill_alerts
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, "streaming_late_fill_alerts")
+    arrivals = PartitionedTable(spark, f"{base}/arrivals", ARRIVALS, ["day"])
+    alerts = PartitionedTable(spark, f"{base}/alerts", ALERTS, ["batch"])
+    stream_late_fill_alerts(spark, read_table_stream(spark, root, "fills"), arrivals, alerts, ckpt)
+    return alerts.read().drop("batch")
+
+
+def _nearest_stream(spark: SparkSession, root: str, job: str, daily: bool):
+    from fillmark.streaming.jobs import NearestMatchTables, stream_nearest_match
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, job)
+    tables = NearestMatchTables(spark, base)
+    stream_nearest_match(spark, read_table_stream(spark, root, "fills"), read_table_stream(spark, root, "tape"),
+                         tables, ckpt, daily=daily)
+    return tables
+
+
+def streaming_nearest_match(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.streaming.jobs import nearest_output
+
+    return nearest_output(_nearest_stream(spark, root, "streaming_nearest_match", daily=False))
+
+
+def streaming_daily_improvement(spark: SparkSession, root: str) -> DataFrame:
+    return _nearest_stream(spark, root, "streaming_daily_improvement", daily=True).daily.read()
