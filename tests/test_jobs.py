@@ -140,3 +140,13 @@ def test_fill_jdbc_round_trip(spark):
     assert _sorted(read_jdbc(spark, url, "FILLS_T")) == _sorted(fills)
     append_jdbc(fills, url, "FILLS_T")
     assert read_jdbc(spark, url, "FILLS_T").count() == 4
+
+
+def test_daily_summary_store_replaces_days(spark, golden, scratch_dir):
+    fills, tape = golden
+    table = daily.daily_summary_table(spark, os.path.join(scratch_dir, "daily"))
+    first = _sorted(daily.store_daily_improvement(table, fills, tape))
+    again = _sorted(daily.store_daily_improvement(table, fills, tape))
+    assert first == again
+    day = [r for r in first if r[-1] == DAY][0]
+    assert day[0] == 9 and day[1] == 7
