@@ -24,7 +24,7 @@ def _ft(spark: SparkSession, root: str):
     return T.read_fills(spark, root), T.read_tape(spark, root)
 
 
-# --- strict mode: what the original daily job computes -------------------------------------------
+# --- strict mode: the rule of the stored daily history -------------------------------------------
 
 def price_improvements_strict(spark: SparkSession, root: str) -> DataFrame:
     return strict.price_improvements_strict(*_ft(spark, root))

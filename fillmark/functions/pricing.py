@@ -22,7 +22,7 @@ def ratio(num, den) -> Column:
 
 
 def strict_cow_price(base: str = "WETH", quote: str = "USDC") -> Column:
-    """Execution price as the original daily job defines it.
+    """Execution price under the strict rule.
 
     Buying the quote token prices at bought/sold without checking what was sold;
     buying the base token with the quote token prices at sold/bought.
@@ -34,7 +34,7 @@ def strict_cow_price(base: str = "WETH", quote: str = "USDC") -> Column:
 
 
 def strict_improvement(ref_price, base: str = "WETH", quote: str = "USDC") -> Column:
-    """Signed improvement of the original job: positive means the trader did better."""
+    """Signed improvement under the strict rule: positive means the trader did better."""
     buy, sell = F.col("buy_token"), F.col("sell_token")
     ref = _col(ref_price)
     return F.when(buy == quote, ratio("units_bought", "units_sold") - ref).when(

@@ -18,7 +18,7 @@ def _weighted(matched_only: bool) -> F.Column:
 def weighted_price_improvement(results: DataFrame, matched_only: bool = False) -> DataFrame:
     """One row: sum(improvement * units_bought) / sum(units_bought) over all rows.
 
-    Unmatched rows add their weight but no value, as the original summary does;
+    Unmatched rows add their weight but no value, as the historical summary does;
     ``matched_only`` leaves them out of the denominator.
     """
     return results.agg(_weighted(matched_only).alias("weighted_price_improvement"))

@@ -1,6 +1,6 @@
 """Nearest mode: each fill against the nearest tick within a tolerance, both sides.
 
-This is the measurement the pipeline's specification asks for: the closest
+This is the intended measurement: the closest
 market price in time (across midnight, earlier tick on a tie), improvement
 signed so that positive means the trader did better, for purchases and sales.
 Every per-fill analysis below starts from :func:`nearest_fills`.

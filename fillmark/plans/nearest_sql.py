@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the nearest-mode analyses.
+"""Cross-check SQL (DuckDB dialect) for the nearest-mode analyses.
 
 Each fill is joined to every tick within the tolerance and the nearest one
 is kept with ``arg_min``; a plain range join, independent of the bucketed

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the strict-mode analyses.
+"""Cross-check SQL (DuckDB dialect) for the strict-mode analyses.
 
-Written as the original job states it: a plain theta join of fills and
+Written the direct way: a plain theta join of fills and
 validity intervals, ranked per fill timestamp. Used by the tests to check
 the as-of formulation in :mod:`fillmark.plans.strict` on real tables.
 """

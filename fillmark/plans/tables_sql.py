@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-level analyses of fills, tape, pages and stored results."""
+"""Cross-check SQL (DuckDB dialect) for the table-level analyses of fills, tape, pages and stored results."""
 
 _UNIQUE_FILLS = """
 WITH uf AS (

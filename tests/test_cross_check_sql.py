@@ -1,4 +1,4 @@
-"""Each analysis on the sf0.01 tables against reference SQL run by DuckDB."""
+"""Each analysis on the sf0.01 and odd tables against cross-check SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -59,6 +59,6 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_cross_check_sql(spark, tables, name):
     root, con = tables
     assert_same(getattr(catalog, name)(spark, root), con, CASES[name])
