@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillmark.llm import quality
+from fillmark.llm import quality, simhash
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -16,3 +16,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     trusted = quality.trusted_ids(_read(spark, folder, "labels"), "quality = 1")
     return quality.judge_documents(docs, quality.log_ratios(docs, trusted))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-copy group of every document."""
+    return simhash.near_copy_groups(_read(spark, folder, "documents"))
