@@ -1,10 +1,16 @@
-"""The operators applied to the tables of a folder: each function takes (spark, folder)."""
+"""The operators applied to the tables of a folder: each function takes (spark, folder).
+
+Tokenizer files are looked up in the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fillmark.llm import quality, simhash
+from fillmark.llm import bpe, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -21,3 +27,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return simhash.near_copy_groups(_read(spark, folder, "documents"))
+
+
+def _held_out() -> Column:
+    """Marks the fifth of the documents whose labels are kept for measuring the toxicity classifier."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, by a classifier that never saw the labels of held-out ones."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    scores = toxicity.score_documents(docs, toxicity.train(docs, labels.where(~_held_out())))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        return bpe.encode_and_decode(_read(spark, folder, "documents"), f.read())
