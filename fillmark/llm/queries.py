@@ -7,21 +7,26 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillmark.llm import bpe, quality, simhash, toxicity
+from fillmark.llm import bpe, decontaminate, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def trusted_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Likelihood ratios against the corpus of the documents labelled as good ones."""
+    return quality.log_ratios(docs, quality.trusted_ids(labels, "quality = 1"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts, likelihood-ratio score and verdict of every document."""
     docs = _read(spark, folder, "documents")
-    trusted = quality.trusted_ids(_read(spark, folder, "labels"), "quality = 1")
-    return quality.judge_documents(docs, quality.log_ratios(docs, trusted))
+    return quality.judge_documents(docs, trusted_ratios(docs, _read(spark, folder, "labels")))
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +39,15 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def toxicity_network(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityNetwork | None:
+    """A classifier trained on the labels that are not held out."""
+    return toxicity.train(docs, labels.where(~_held_out()))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a classifier that never saw the labels of held-out ones."""
-    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
-    scores = toxicity.score_documents(docs, toxicity.train(docs, labels.where(~_held_out())))
+    docs = _read(spark, folder, "documents")
+    scores = toxicity.score_documents(docs, toxicity_network(docs, _read(spark, folder, "labels")))
     return scores.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
@@ -45,7 +55,17 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def word_tokenizer() -> str:
+    """The JSON text of the word-level BPE tokenizer."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
-    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
-        return bpe.encode_and_decode(_read(spark, folder, "documents"), f.read())
+    return bpe.encode_and_decode(_read(spark, folder, "documents"), word_tokenizer())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that quotes a benchmark item, small changes included."""
+    return decontaminate.benchmark_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))

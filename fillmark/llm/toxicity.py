@@ -212,16 +212,28 @@ class ToxicityNetwork:
         return np.concatenate(parts).astype(float)
 
 
-def _log_odds(buckets: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per bucket the log-odds that a text holding it is toxic, against the share of toxic texts."""
-    pairs = np.unique(text * BUCKETS + buckets)
-    toxic = labels[pairs // BUCKETS] == 1
-    yes, no = (np.bincount(pairs[x] % BUCKETS, minlength=BUCKETS) for x in (toxic, ~toxic))
-    share = labels.mean()
+def _log_odds(texts_with: np.ndarray, share: float) -> np.ndarray:
+    """Log-odds that a text is toxic, from the numbers of harmless and toxic texts that hold each bucket."""
+    no, yes = texts_with
     odds = np.log((yes + PRIOR_TEXTS * share) / (no + PRIOR_TEXTS * (1 - share))) - np.log(share / (1 - share))
     return np.where(yes + no >= MIN_TEXTS, odds, 0)
 
 
+def _read_training_texts(texts: list[str], labels: np.ndarray) -> tuple[Words, dict[str, np.ndarray]]:
+    """The words of all texts, and per input table how many texts of each class hold each bucket."""
+    parts, held = [], {"words": np.zeros((2, BUCKETS)), "grams": np.zeros((2, BUCKETS))}
+    for first, _, block in text_blocks(pa.array(texts, pa.large_string())):
+        words = read_words(block)
+        parts.append(words)
+        text_of_gram = np.repeat(block.text_of_word, np.diff(words.gram_start))
+        for name, buckets, text in (("words", words.word, block.text_of_word), ("grams", words.gram, text_of_gram)):
+            text, bucket = np.divmod(np.unique(text * BUCKETS + buckets), BUCKETS)
+            np.add.at(held[name], (labels[first + text], bucket), 1)
+    join = lambda pieces: np.concatenate([[0], *(np.diff(x) for x in pieces)]).cumsum()
+    return Words(np.concatenate([w.word for w in parts]), np.concatenate([w.gram for w in parts]),
+                 join([w.gram_start for w in parts]), join([w.first for w in parts])), held
+
+
 def _part(words: Words, texts: np.ndarray, at: np.ndarray) -> tuple[Words, np.ndarray]:
     """The inputs that the windows ``at`` read, renumbered, as one small set of words."""
     used = np.unique(at[at >= 0])
@@ -237,13 +249,10 @@ def fit(texts: list[str], labels: list[int], epochs: int = 8, batch: int = 128,
     y = np.array(labels, np.int64)
     if len(set(y.tolist())) < 2:
         return None
-    (_, _, block), = text_blocks(pa.array(texts, pa.large_string()), limit=1 << 60)
-    words = read_words(block)
+    words, held = _read_training_texts(texts, y)
     network = ToxicityNetwork(seed)
-    text_of_word = np.repeat(np.arange(len(y)), np.diff(words.first))
-    text_of_gram = np.repeat(text_of_word, np.diff(words.gram_start))
-    network.weights["words"][:, 0] = 0.5 * _log_odds(words.word, text_of_word, y)
-    network.weights["grams"][:, 0] = 0.5 * _log_odds(words.gram, text_of_gram, y)
+    for name, texts_with in held.items():
+        network.weights[name][:, 0] = 0.5 * _log_odds(texts_with, y.mean())
     windows, text = _windows(words)
     first = np.searchsorted(text, np.arange(len(y)))
     rng = np.random.default_rng(seed)
