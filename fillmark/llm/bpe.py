@@ -42,7 +42,7 @@ from fillmark.llm.mapping import add_text_columns
 ship_by_value(__name__)
 
 #: Space-separated pieces of text whose tokens a task remembers; others are encoded each time.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 120_000
 
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
                        T.StructField("decoded_sha256", T.StringType())])
@@ -135,7 +135,6 @@ class Tokenizer:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.symbols = byte_symbols()
-        self.remembered_word_ids = lru_cache(REMEMBERED_PIECES)(self.word_ids)
 
     def _length(self, token: str) -> int:
         return len(token.removesuffix(self.end))
@@ -155,10 +154,11 @@ class Tokenizer:
                 low = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 yield from _split_at_spaces(low)
 
-    def piece_ids(self, piece: str | int) -> list[int]:
+    def piece_ids(self, piece: str | int, word_ids=None) -> list[int]:
+        """The ids of one piece. ``word_ids`` may be a version of :meth:`word_ids` that remembers."""
         if isinstance(piece, int):
             return [piece]
-        find = self.remembered_word_ids if len(piece) < 100 else self.word_ids
+        find = word_ids or self.word_ids
         return [i for word in self.words.findall(piece) for i in find(word)]
 
     def encode(self, text: str | None) -> list[int]:
@@ -207,7 +207,7 @@ def _digests(source: str):
     tokenizer = Tokenizer(source)
     def coded(piece: str | int) -> tuple[bytes, bytes]:
         """The ids of a piece as bytes, and the text decoded from them."""
-        ids = tokenizer.piece_ids(piece)
+        ids = tokenizer.piece_ids(piece, word_ids if isinstance(piece, str) and len(piece) < 100 else None)
         decoder = Decoder(tokenizer)
         return pack(f"<{len(ids)}I", *ids), (decoder.feed(ids) + decoder.finish()).encode()
 

@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillmark.llm import bpe, decontaminate, quality, simhash, toxicity
+from fillmark.llm import bpe, decontaminate, quality, simhash, token_counts, token_files, toxicity
+from fillmark.session import run_dir
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +70,30 @@ def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that quotes a benchmark item, small changes included."""
     return decontaminate.benchmark_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+#: Id that ends each document in token files.
+END_ID = 2
+#: Bytes of text that one part of the token files is made from, about.
+PART_BYTES = 32_000_000
+#: Token count from which a document no longer fits a training sequence.
+TOKEN_LIMIT = 4096
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as binary token files in the shared folder, and read every document's place back from them."""
+    docs = _read(spark, folder, "documents")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        source = f.read()
+    target = run_dir(spark, "token_files")
+    token_files.write_token_files(docs, source, target, END_ID, parts=8 + size // PART_BYTES)
+    return token_files.read_token_files(spark, target)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, counted from an empty cache, and whether it exceeds the sequence limit."""
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    counts = token_counts.count_tokens(_read(spark, folder, "documents"), model, run_dir(spark, "token_counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
