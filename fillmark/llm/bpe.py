@@ -205,6 +205,8 @@ class Decoder:
 
 def _digests(source: str):
     tokenizer = Tokenizer(source)
+    word_ids = lru_cache(REMEMBERED_PIECES)(tokenizer.word_ids)
+
     def coded(piece: str | int) -> tuple[bytes, bytes]:
         """The ids of a piece as bytes, and the text decoded from them."""
         ids = tokenizer.piece_ids(piece, word_ids if isinstance(piece, str) and len(piece) < 100 else None)
