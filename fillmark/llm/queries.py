@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillmark.llm import bpe, decontaminate, quality, simhash, token_counts, token_files, toxicity
+from fillmark.llm import (
+    bpe, chat, decontaminate, pseudo_likelihood, quality, simhash, token_counts, token_files, toxicity,
+)
 from fillmark.session import run_dir
 
 
@@ -97,3 +99,14 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
         model = f.read()
     counts = token_counts.count_tokens(_read(spark, folder, "documents"), model, run_dir(spark, "token_counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a masked language model trained on the documents predicts each of them."""
+    docs = _read(spark, folder, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs))
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with legal role sequences, rendered turn by turn."""
+    return chat.format_conversations(_read(spark, folder, "conversations"))
