@@ -233,14 +233,16 @@ def _store_with_history(spark: SparkSession, root: str, job: str):
     return store
 
 
-def _tape_days(spark: SparkSession, root: str, symbol: str) -> list:
-    """UTC days the stored tape of ``symbol`` covers (a short list of dates)."""
+def _loaded_days(spark: SparkSession, root: str, symbol: str) -> list:
+    """UTC days that hold trades of ``symbol`` or fills of its pair (a short list of dates)."""
     from pyspark.sql import functions as F
 
     from fillmark.functions.time import ms_day
+    from fillmark.plans.inputs import PAIR_SPELLINGS
 
-    t = T.read_tape(spark, root).where(F.col("symbol") == symbol)
-    return sorted(r.day for r in t.select(ms_day("time").alias("day")).distinct().collect())
+    tape = T.read_tape(spark, root).where(F.col("symbol") == symbol).select(ms_day("time").alias("day"))
+    fills = T.read_fills(spark, root).where(F.col("token_pair").isin(list(PAIR_SPELLINGS)))
+    return sorted(r.day for r in tape.union(fills.select(F.to_date("block_time").alias("day"))).distinct().collect())
 
 
 def fill_extract_load(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +251,11 @@ def fill_extract_load(spark: SparkSession, root: str) -> DataFrame:
     from fillmark.session import run_dir
     from fillmark.sinks.tables import PartitionedTable
 
-    table = PartitionedTable(spark, run_dir(spark, "fill_extract_load"), RAW_FILLS, ["day"])
-    load_fills(table, T.read_fills(spark, root))
+    base = run_dir(spark, "fill_extract_load")
+    table = PartitionedTable(spark, f"{base}/raw_fills", RAW_FILLS, ["day"])
+    extract = load_fills(table, T.read_fills(spark, root))
+    extract.quarantined.write.parquet(f"{base}/fills_without_key")
+    extract.repeated_keys.write.parquet(f"{base}/repeated_fill_keys")
     return table.read().select(*FILL_EXTRACT_COLUMNS, "day")
 
 
@@ -306,7 +311,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 
     store = _store_with_history(spark, root, "daily_run")
     fills, tape = _ft(spark, root)
-    days = _tape_days(spark, root, SYMBOL)
+    days = _loaded_days(spark, root, SYMBOL)
     for d in days:
         run_day(spark, store, fills, tape, d + _dt.timedelta(days=1))
     return store.results.read().where(F.col("day").isin(days))
@@ -318,7 +323,7 @@ def backfill_days(spark: SparkSession, root: str) -> DataFrame:
     from fillmark.plans.inputs import SYMBOL
 
     store = _store_with_history(spark, root, "backfill_days")
-    days = _tape_days(spark, root, SYMBOL)
+    days = _loaded_days(spark, root, SYMBOL)
     fills, tape = _ft(spark, root)
     return backfill(spark, store, fills, tape, days[0], days[-1])
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillmark.session import shared_dir
+
 
 def walk_chains(links: DataFrame, heads: DataFrame, node: str = "node", nxt: str = "next",
                 max_rounds: int = 64) -> DataFrame:
@@ -20,6 +22,7 @@ def walk_chains(links: DataFrame, heads: DataFrame, node: str = "node", nxt: str
     ``links`` has one row per node with its successor (null at a chain end);
     chains must be acyclic. Returns (node, step).
     """
+    shared_dir(links.sparkSession)  # sets a checkpoint folder where the session has none
     jump = links.select(F.col(node).alias("_n"), F.col(nxt).alias("_j"))
     reached = heads.select(F.col(node).alias("_n"), F.lit(0).cast("bigint").alias("step"))
     frontier = reached
@@ -42,4 +45,6 @@ def walk_chains(links: DataFrame, heads: DataFrame, node: str = "node", nxt: str
             .checkpoint()
         )
         hop *= 2
+    else:
+        raise ValueError(f"a chain does not end within 2**{max_rounds} steps; the links hold a cycle")
     return reached.select(F.col("_n").alias(node), "step")

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from fillmark.functions.shipping import ship_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fillmark.functions.shipping import ship_by_value
+from fillmark.session import shared_dir
 
 ship_by_value(__name__)
 
@@ -50,6 +51,7 @@ def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
         total = pd.DataFrame({"item": [None], "count": [n]})
         yield pd.concat([rows, total], ignore_index=True)
 
+    shared_dir(df.sparkSession)  # sets a checkpoint folder where the session has none
     parts = df.select(F.col(item).cast("string").alias(item)).mapInPandas(summarise, out_schema)
     merged = parts.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
     total = merged.where(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0

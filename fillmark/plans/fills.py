@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fillmark.functions.text import normalize_pair, normalize_symbol, unordered_pair
 from fillmark.functions.time import US_PER_DAY, instant_epoch_us
-from fillmark.operators.joins import join_dimension
 from fillmark.plans.inputs import PAIR_SPELLINGS, unique_fills
 from fillmark.schemas import FILL_COLUMNS
 
@@ -146,7 +145,7 @@ def spoofed_token_fills(fills: DataFrame, tokens: DataFrame, markets: DataFrame)
     sides = fill_sides(fills).where(F.col("symbol").isNotNull())
     spellings = sides.select("symbol").distinct().withColumn("norm", normalize_symbol("symbol"))
     lookalikes = spellings.join(listed, on="norm", how="inner").drop("norm")
-    j = join_dimension(sides, lookalikes, on="symbol", how="inner")
+    j = sides.join(lookalikes, on="symbol", how="inner")
     return j.where(F.col("token_address") != F.col("listed_address")).select(
         "order_uid", "tx_hash", "side", "token_address",
         F.col("symbol").alias("reported_symbol"), "imitated_symbol",
@@ -180,9 +179,9 @@ def fill_reasons(fills: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each distinct (order_uid, tx_hash, fetched_at) row with its array of reason codes."""
     f = fills.dropDuplicates(["order_uid", "tx_hash", "fetched_at"])
     dec = tokens.select("token_address", "decimals")
-    f = join_dimension(f, dec.withColumnRenamed("token_address", "sell_token_address").withColumnRenamed("decimals", "_sell_dec"),
+    f = f.join(dec.withColumnRenamed("token_address", "sell_token_address").withColumnRenamed("decimals", "_sell_dec"),
                        on="sell_token_address", how="left")
-    f = join_dimension(f, dec.withColumnRenamed("token_address", "buy_token_address").withColumnRenamed("decimals", "_buy_dec"),
+    f = f.join(dec.withColumnRenamed("token_address", "buy_token_address").withColumnRenamed("decimals", "_buy_dec"),
                        on="buy_token_address", how="left")
     us, ub = F.col("units_sold"), F.col("units_bought")
     mismatch = (~F.coalesce(_atoms_match("units_sold", "atoms_sold", "_sell_dec"), F.lit(True))) | (

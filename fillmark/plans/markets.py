@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fillmark.functions.pricing import ratio
 from fillmark.functions.text import unordered_pair
 from fillmark.operators.asof import nearest_lookup
-from fillmark.operators.joins import join_dimension
 from fillmark.plans.inputs import TOLERANCE_MS, market_ticks, unique_fills
 
 
@@ -23,7 +22,7 @@ def market_fills(fills: DataFrame, markets: DataFrame) -> DataFrame:
     f = f.withColumn("_a", a).withColumn("_b", b)
     ma, mb = unordered_pair("base_token_address", "quote_token_address")
     m = markets.select("symbol", "base_token_address", ma.alias("_a"), mb.alias("_b"))
-    j = join_dimension(f, m, on=["_a", "_b"], how="inner")
+    j = f.join(m, on=["_a", "_b"], how="inner")
     buys_base = F.col("buy_token_address") == F.col("base_token_address")
     side = F.when(buys_base, F.lit("buy")).otherwise(F.lit("sell"))
     base_amt = F.when(buys_base, F.col("units_bought")).otherwise(F.col("units_sold"))

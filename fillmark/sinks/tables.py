@@ -1,55 +1,40 @@
 """Partitioned Parquet tables that jobs replace or merge into partition by partition.
 
-Parquet tables have neither ``DELETE`` nor keys, so a day is replaced with
-``INSERT OVERWRITE`` on its partition. Two traps shape the helpers:
-
-* a dynamic partition overwrite with no rows for a partition leaves that
-  partition's old rows, so partitions that must end up empty are overwritten
-  with a static partition spec;
-* a static overwrite whose query fails loses the old partition, so new
-  content is first written to a staging folder, validated there, and only
-  then copied over the live partitions.
+Parquet tables have neither ``DELETE`` nor keys, so a day is replaced by
+overwriting its partition. Three traps shape the helpers:
+
+* the overwrite mode is named on each write, never in the session, where another
+  job could change it in between and clear every other partition;
+* an overwrite with no rows for a partition leaves that partition's old rows,
+  so partitions that must end up empty are overwritten one by one;
+* an overwrite whose query fails loses the old partition, so new content is
+  first written to a staging folder, validated there, and only then copied
+  over the live partitions.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from contextlib import contextmanager
 from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillmark.session import run_dir, table_name
+from fillmark.session import run_dir
 
 
 class ValidationError(Exception):
     """Raised when staged rows fail a check; nothing has been replaced."""
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written rows, for the duration of the block."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _literal(value) -> str:
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
+def _folder_value(value) -> str:
+    """A partition value as it stands in folder names."""
+    return quote(str(value), safe=" !$&()+,-.;@_~")
 
 
 class PartitionedTable:
-    """A Parquet table at ``location`` partitioned by ``partition_by``, registered in the session catalog."""
+    """A Parquet table at ``location`` partitioned by ``partition_by``."""
 
     def __init__(self, spark: SparkSession, location: str, schema: T.StructType, partition_by: Sequence[str]):
         self.spark = spark
@@ -58,26 +43,16 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self.data_columns = [f.name for f in schema.fields if f.name not in self.partition_by]
         self.columns = self.data_columns + self.partition_by
-        self.name = table_name("fillmark_table")
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = ", ".join(f"`{c}`" for c in self.partition_by)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}) USING parquet PARTITIONED BY ({parts}) "
-            f"LOCATION '{self.location}'"
-        )
-        self._recover()
-
-    def _recover(self) -> None:
-        """Register partitions already written at the location (none for a new table)."""
-        try:
-            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        except Exception as e:
-            if "FileNotFoundException" not in str(e) and "does not exist" not in str(e):
-                raise
+        self._typed = T.StructType([schema[c] for c in self.columns])
+        # An append without rows creates the folder and changes nothing in an existing one.
+        self._write(spark.createDataFrame([], self._typed), "append")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.location))
 
     def read(self) -> DataFrame:
-        self.spark.sql(f"REFRESH TABLE {self.name}")
-        return self.spark.table(self.name)
+        return self.spark.read.schema(self._typed).parquet(self.location)
 
     def stage(self, df: DataFrame, job: str = "stage") -> DataFrame:
         """Write ``df`` (table columns) to a fresh staging folder and return it read back."""
@@ -94,27 +69,24 @@ class PartitionedTable:
         partitions = [dict(p) for p in partitions]
         if not partitions:
             return
-        rows = staged.select(*self.columns)
-        with _dynamic_overwrite(self.spark):
-            rows.write.insertInto(self.name, overwrite=True)
+        self._write(staged.select(*self.columns), "overwrite")
         present = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
-        empty_view = table_name("fillmark_empty")
-        staged.where(F.lit(False)).select(*self.data_columns).createOrReplaceTempView(empty_view)
+        nothing = self.spark.createDataFrame([], T.StructType([self.schema[c] for c in self.data_columns]))
         for p in partitions:
-            if tuple(p[c] for c in self.partition_by) in present:
-                continue
-            spec = ", ".join(f"`{c}` = {_literal(p[c])}" for c in self.partition_by)
-            cols = ", ".join(f"`{c}`" for c in self.data_columns)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {cols} FROM {empty_view}")
-        self.spark.catalog.dropTempView(empty_view)
+            if tuple(p[c] for c in self.partition_by) not in present:
+                folder = "/".join(f"{c}={_folder_value(p[c])}" for c in self.partition_by)
+                nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], job: str = "merge") -> DataFrame:
         """Merge ``updates`` into the partitions they touch: ``combine(existing ∪ updates)`` replaces them.
 
         Only the touched partitions are read and rewritten. Returns the staged merged rows.
         """
-        touched = updates.select(*self.partition_by).distinct()
-        existing = self.read().join(touched, on=self.partition_by, how="left_semi")
+        touched = [tuple(r) for r in updates.select(*self.partition_by).distinct().collect()]
+        existing = self.read()
+        # Literal values prune the scan; a join with the touched partitions would read the whole table.
+        for c, values in zip(self.partition_by, zip(*touched)):
+            existing = existing.where(F.col(c).isin(list(set(values))))
         merged = combine(existing.select(*self.columns).unionByName(updates.select(*self.columns)))
         staged = self.stage(merged, job)
         parts = [r.asDict() for r in staged.select(*self.partition_by).distinct().collect()]

@@ -34,12 +34,15 @@ _RAW = T.StructType([
 
 
 def _first_cursor(fetch_page: FetchPage, symbol: str, newest_first_id: int, limit: int, start_ms: int) -> int:
-    """A cursor whose page starts before ``start_ms`` (or the first trade), by doubling steps back."""
+    """A cursor whose page starts before ``start_ms`` (or the first trade), by doubling steps back.
+
+    An empty page is a gap in the ids; the window may go on before it.
+    """
     step = limit
     while True:
         cursor = max(newest_first_id - step, 0)
         page = fetch_page(symbol, cursor, limit)
-        if cursor == 0 or not page or page[0]["time"] < start_ms:
+        if cursor == 0 or page and page[0]["time"] < start_ms:
             return cursor
         step *= 2
 
