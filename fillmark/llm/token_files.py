@@ -46,6 +46,32 @@ _ENCODED_AT_ONCE = 500  # documents
 _WHOLE = r"\s\s|<\|"
 
 
+def piece_encoder(tokenizer: tokenizers.Tokenizer, kind: str) -> PieceEncoder:
+    """Gives the ids of each piece of a text as bytes, in integers of the numpy type ``kind``.
+
+    A call of the library costs more than encoding a word, so new words go to it as one text. A
+    byte-level token stands for as many bytes as it has characters, which tells where each word's ids end.
+    """
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        token_bytes[i] = len(token)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, kind) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_all(pieces: list[str]) -> list[bytes]:
+        words = [p for p in pieces if p[:1] == " " and p[1:2].strip() and "<|" not in p]
+        (ids,) = encode(["".join(words)])
+        ends = np.searchsorted(np.cumsum(token_bytes[ids]), np.cumsum([len(p.encode()) for p in words])) + 1
+        ends, joined = (ends * ids.itemsize).tolist(), ids.tobytes()
+        found = {p: joined[a:b] for p, a, b in zip(words, [0, *ends], ends)}
+        others = [p for p in pieces if p not in found]
+        found.update(zip(others, (x.tobytes() for x in encode(others)), strict=True))
+        return [found[p] for p in pieces]
+
+    return PieceEncoder(encode_all, " ", _WHOLE)
+
+
 def local_path(folder: str) -> str:
     """The path of a ``file:`` URL or plain path."""
     parts = urlsplit(folder)
@@ -73,8 +99,7 @@ def write_token_files(docs: DataFrame, source: str, folder: str, end_id: int, pa
         tokenizer = tokenizers.Tokenizer.from_str(sent.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode_all = lambda new: [np.array(x.ids, kind).tobytes() for x in tokenizer.encode_batch(new, add_special_tokens=False)]
-        encoder = PieceEncoder(encode_all, " ", _WHOLE)
+        encoder = piece_encoder(tokenizer, kind)
         end, width = np.array([end_id], kind).tobytes(), int(kind[-1])
         part = TaskContext.get().partitionId()
         name, own = f"{part:06d}", f"{part:06d}-{uuid.uuid4().hex}"
