@@ -49,7 +49,13 @@ def price_improvements_nearest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_improvement(spark: SparkSession, root: str) -> DataFrame:
-    return nearest.daily_improvement(*_ft(spark, root))
+    """Store the daily summary, replacing the recomputed days, and return it."""
+    from fillmark.plans.daily import daily_summary_table, store_daily_improvement
+    from fillmark.session import run_dir
+
+    table = daily_summary_table(spark, run_dir(spark, "daily_improvement"))
+    stored = store_daily_improvement(table, *_ft(spark, root))
+    return stored.select("day", "fills", "matched", "mean_improvement", "weighted_improvement")
 
 
 def baseline_execution(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +118,14 @@ def multi_market_daily_improvement(spark: SparkSession, root: str) -> DataFrame:
     return markets.multi_market_daily_improvement(*_ft(spark, root), T.read_markets(spark, root))
 
 
+def fill_markouts(spark: SparkSession, root: str) -> DataFrame:
+    return markets.fill_markouts(*_ft(spark, root), T.read_markets(spark, root))
+
+
+def strict_vs_nearest_fill_diff(spark: SparkSession, root: str) -> DataFrame:
+    return strict.strict_vs_nearest_fill_diff(*_ft(spark, root))
+
+
 # --- stored results --------------------------------------------------------------------------------
 
 def weighted_price_improvement(spark: SparkSession, root: str) -> DataFrame:
@@ -133,11 +147,25 @@ def late_fill_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return fill_plans.fill_key_violations(T.read_fills(spark, root))
+    """Load the fills into a table keyed by order id alone; returns the repeated ids that refuse the load."""
+    from fillmark.plans.loads import RAW_FILLS, load_unless_repeated
+    from fillmark.session import run_dir
+    from fillmark.sinks.tables import PartitionedTable
+
+    base = run_dir(spark, "fill_key_violations")
+    table = PartitionedTable(spark, f"{base}/raw_fills", RAW_FILLS, ["day"])
+    return load_unless_repeated(table, T.read_fills(spark, root), f"{base}/repeated_keys")
 
 
 def fill_validation(spark: SparkSession, root: str) -> DataFrame:
-    return fill_plans.fill_validation(T.read_fills(spark, root), T.read_tokens(spark, root))
+    """Load the consistent fills; returns the quarantined ones with the reasons against each."""
+    from fillmark.plans.loads import keyed_fills_table, load_valid_fills
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "fill_validation")
+    table = keyed_fills_table(spark, f"{base}/fills")
+    rejected = load_valid_fills(table, T.read_fills(spark, root), T.read_tokens(spark, root), f"{base}/quarantine")
+    return rejected.select("order_uid", "tx_hash", "fetched_at", "reasons")
 
 
 def spoofed_token_fills(spark: SparkSession, root: str) -> DataFrame:
@@ -186,6 +214,10 @@ def tape_gaps(spark: SparkSession, root: str) -> DataFrame:
     return tape_plans.tape_gaps(T.read_tape(spark, root))
 
 
+def tape_window_fill_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return tape_plans.tape_window_fill_coverage(*_ft(spark, root))
+
+
 def tape_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
     return tape_plans.tape_daily_coverage(T.read_tape(spark, root))
 

@@ -201,8 +201,3 @@ def fill_reasons(fills: DataFrame, tokens: DataFrame) -> DataFrame:
         ),
     )
     return f.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(reasons)))).drop("_sell_dec", "_buy_dec")
-
-
-def fill_validation(fills: DataFrame, tokens: DataFrame) -> DataFrame:
-    r = fill_reasons(fills, tokens)
-    return r.where(F.size("reasons") > 0).select("order_uid", "tx_hash", "fetched_at", "reasons")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fillmark.functions.pricing import ratio
 from fillmark.functions.text import unordered_pair
-from fillmark.operators.asof import nearest_lookup
+from fillmark.operators.asof import asof_lookup, nearest_lookup
 from fillmark.plans.inputs import TOLERANCE_MS, market_ticks, unique_fills
 
 
@@ -57,3 +57,25 @@ def multi_market_daily_improvement(fills: DataFrame, tape: DataFrame, markets: D
         F.sum("base_amount").alias("base_volume"),
         F.try_divide(F.sum(imp * w), F.sum(F.when(imp.isNotNull(), w))).alias("weighted_improvement"),
     )
+
+
+#: Times after a fill (ms) at which a markout curve is read, from a minute before it to an hour after.
+MARKOUT_OFFSETS_MS = (-60_000, 0, 10_000, 60_000, 300_000, 3_600_000)
+
+
+def fill_markouts(fills: DataFrame, tape: DataFrame, markets: DataFrame, offsets: tuple[int, ...] = MARKOUT_OFFSETS_MS) -> DataFrame:
+    """Per market and day, the improvement of fills against the market's price at each offset from the fill.
+
+    The price is the latest tick's. Fills with an offset outside their market's tape are left out of the
+    whole curve, so that all its points describe the same fills.
+    """
+    ticks = market_ticks(tape, None).where(F.col("vwap").isNotNull())
+    spans = ticks.groupBy("symbol").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    mf = market_fills(fills, markets).where((F.col("base_amount") > 0) & (F.col("exec_price") > 0)).join(spans, "symbol")
+    mf = mf.where((F.col("cow_ts") + min(offsets) >= F.col("first")) & (F.col("cow_ts") + max(offsets) <= F.col("last")))
+    offset = F.explode(F.array(*[F.lit(x).cast("long") for x in offsets])).alias("offset_ms")
+    probes = mf.select("symbol", "day", "side", "cow_ts", "exec_price", F.col("base_amount").cast("double").alias("weight"), offset)
+    m = asof_lookup(probes, ticks, probe_time=F.col("cow_ts") + F.col("offset_ms"), by=("symbol",), value_cols=("vwap",))
+    gain = (F.col("match.vwap") - F.col("exec_price")) * F.when(F.col("side") == "buy", 1).otherwise(-1)
+    return m.groupBy("symbol", "day", "offset_ms").agg(
+        F.count(F.lit(1)).alias("fills"), (F.sum(gain * F.col("weight")) / F.sum("weight")).alias("weighted_improvement"))

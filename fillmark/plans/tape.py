@@ -11,7 +11,7 @@ from fillmark.functions.time import MS_PER_DAY, ms_day
 from fillmark.operators.asof import FORWARD, asof_lookup
 from fillmark.operators.intervals import validity_intervals
 from fillmark.operators.ticks import time_bars, vwap_ticks
-from fillmark.plans.inputs import market_ticks, unique_trades
+from fillmark.plans.inputs import SYMBOL, market_ticks, pair_fills, unique_trades
 
 # Largest allowed difference between quoteQty and price * qty (one unit of the 8th place).
 QUOTE_TOLERANCE = Decimal("0.00000001")
@@ -26,6 +26,18 @@ def tick_validity_intervals(tape: DataFrame) -> DataFrame:
     return iv.select("symbol", "day", "time", "vwap", "next_time")
 
 
+def tape_window_fill_coverage(fills: DataFrame, tape: DataFrame, symbol: str = SYMBOL) -> DataFrame:
+    """Per UTC day, the share of pair fills between the day's first and last loaded trade."""
+    loaded = tape.where(F.col("symbol") == symbol).groupBy(ms_day("time").alias("day")).agg(
+        F.min("time").alias("first_tick_ts"), F.max("time").alias("last_tick_ts"))
+    window = ["day", "first_tick_ts", "last_tick_ts"]
+    per = pair_fills(fills, columns=["block_time"]).join(loaded, "day", "left").groupBy(*window).agg(
+        F.count(F.lit(1)).alias("fills"),
+        F.count_if(F.col("cow_ts").between(F.col("first_tick_ts"), F.col("last_tick_ts"))).alias("covered"),
+    )
+    return per.select("day", "fills", "first_tick_ts", "last_tick_ts", "covered", (F.col("covered") / F.col("fills")).alias("share"))
+
+
 def tape_gaps(tape: DataFrame, min_gap_ms: int = 60_000) -> DataFrame:
     """Stretches longer than ``min_gap_ms`` between consecutive distinct trade times per symbol.
 

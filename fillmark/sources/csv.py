@@ -16,8 +16,6 @@ def _options():
     return {
         "header": "true",
         "encoding": "UTF-8",
-        "nullValue": "",
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": _NTZ_FORMAT,
@@ -29,10 +27,16 @@ def _options():
     }
 
 
+# Nulls are written as nothing and empty text as two quotes. The reader turns a field without content
+# into its null value, which must differ from empty text to be told from it.
+_WRITTEN = {"nullValue": "", "emptyValue": '""'}
+_READ = {"nullValue": "\0", "emptyValue": ""}
+
+
 def write_fills_csv(fills: DataFrame, path: str) -> None:
-    fills.select(*FILLS.fieldNames()).write.options(**_options()).mode("errorifexists").csv(path)
+    fills.select(*FILLS.fieldNames()).write.options(**_options(), **_WRITTEN).mode("errorifexists").csv(path)
 
 
 def read_fills_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV fills with the fill schema; a value that does not fit fails the read."""
-    return spark.read.schema(FILLS).options(**_options()).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
+    return spark.read.schema(FILLS).options(**_options(), **_READ).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)

@@ -66,7 +66,7 @@ def stream_page_ingest(spark: SparkSession, pages_stream: DataFrame, table: Part
     """Parse pages as they arrive; failed pages go to quarantine, trades land once in the raw tape."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_pages(table, batch, quarantine_path=f"{quarantine}/batch={batch_id}")
+        ingest_pages(table, batch, quarantine_path=quarantine, batch=batch_id)
 
     run_to_end(pages_stream.writeStream.foreachBatch(write), checkpoint)
 
