@@ -75,13 +75,3 @@ def baseline_amount(side_col, ref_price) -> Column:
     s, ref = _col(side_col), _col(ref_price)
     sold = F.col("units_sold").cast("double")
     return F.when(s == "buy", F.try_divide(sold, ref)).when(s == "sell", sold * ref)
-
-
-def weighted_mean(value, weight) -> Column:
-    """Aggregate ``sum(value * weight) / sum(weight)`` as double, null on a zero or empty denominator.
-
-    Rows with a null value add nothing to the numerator but still add their
-    weight; callers that want matched rows only pass ``weight`` masked by the value.
-    """
-    v, w = _col(value), _col(weight)
-    return F.try_divide(F.sum(v * w.cast("double")), F.sum(w).cast("double"))

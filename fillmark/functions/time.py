@@ -38,19 +38,3 @@ def instant_epoch_us(c) -> Column:
 def ms_day(ms) -> Column:
     """UTC date of an epoch-millisecond value."""
     return F.date_from_unix_date(F.floor(_col(ms) / F.lit(MS_PER_DAY)).cast("int"))
-
-
-def instant_day(c) -> Column:
-    """UTC date of a zoned ``timestamp``."""
-    return F.date_from_unix_date(F.floor(instant_epoch_us(c) / F.lit(US_PER_DAY)).cast("int"))
-
-
-def day_start_ms(day) -> Column:
-    """Epoch milliseconds of the UTC midnight that starts ``day``."""
-    return (F.unix_date(_col(day)).cast("bigint") * F.lit(MS_PER_DAY)).cast("bigint")
-
-
-def day_window(logical_date) -> tuple[Column, Column]:
-    """The half-open window ``[L-1 00:00, L 00:00)`` a run for logical date L processes."""
-    d = F.to_date(_col(logical_date))
-    return F.date_sub(d, 1), d

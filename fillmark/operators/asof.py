@@ -2,109 +2,94 @@
 
 Spark has no as-of join. A theta join on time plans as a nested loop, and a
 window over one whole series puts a market's history in one task. Here the
-time axis is cut into buckets:
-
-1. Probes and facts are unioned and partitioned by ``(*by, bucket)``. Inside a
-   bucket a running ``last(fact, ignorenulls)`` over rows ordered by time
-   carries the latest fact to every probe (facts sort before probes on equal
-   times, so an exact match counts). The forward direction orders by time
-   descending, so it is again a running frame.
-2. Probes whose bucket holds no earlier fact fall back to a per-bucket summary
-   (one row per non-empty bucket). With a bounded distance no larger than the
-   bucket width, only the adjacent bucket can hold the answer and the summary
-   is joined on it directly. Otherwise the same lookup runs again one level up,
-   over bucket summaries in day buckets, then over day summaries per series.
-
-No probe/fact pairs are formed, every shuffle is keyed by bucket, and each
-task holds at most one bucket of facts.
+distinct probe instants and the facts are shuffled once by ``(*by, time
+bucket)``. Inside a bucket a running ``last(fact, ignorenulls)`` over rows
+ordered by time carries the latest fact to every instant (facts sort before
+instants on equal times, so an exact match counts); a descending order turns
+it into the next fact. The answers are then joined to the probe rows by
+instant, so a busy minute of probes never meets in one window.
+
+Answers in other buckets are found in one of two ways:
+
+* within a tolerance, each fact is also copied to the buckets that the
+  tolerance reaches, so a bucket holds every answer of its instants;
+* without one, each bucket is reduced to its last (or first) fact, and the same
+  lookup runs one level up: buckets within days, then days within a series. The
+  summaries read the same shuffled rows as the window, so facts are scanned once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BACKWARD = "backward"
 FORWARD = "forward"
 
-# Level widths (ms) of the unbounded fallback after the first bucket level:
-# buckets inside a day, then days inside a series.
+# Bucket widths (ms) of the levels above the first: days, then the whole series.
 DEFAULT_LEVELS = (86_400_000, None)
 
 
-def _g(n: int) -> list[str]:
-    return [f"_g{i}" for i in range(n)]
+def _bucket(time: Column, width: int | None) -> Column:
+    return F.lit(0).cast("bigint") if width is None else F.floor(time / F.lit(width)).cast("bigint")
 
 
-def _bucket(width: int | None):
-    if width is None:
-        return F.lit(0).cast("bigint")
-    return F.floor(F.col("_t") / F.lit(width)).cast("bigint")
+def _carried(direction: str, keys: Sequence[str]) -> Column:
+    """The latest fact at or before (or the first at or after) each row of its bucket."""
+    time = F.col("_t").asc() if direction == BACKWARD else F.col("_t").desc()
+    rows = Window.partitionBy(*keys, "_b").orderBy(time, F.col("_is_probe").asc())
+    return F.last("_f", ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _running(direction: str, keys: list[str]):
-    order = [F.col("_t").asc(), F.col("_k").asc()] if direction == BACKWARD else [F.col("_t").desc(), F.col("_k").asc()]
-    return Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _series(df: DataFrame, by: Sequence[str], time, *more: Column) -> tuple[DataFrame, list[str]]:
+    """``df`` as series keys ``_g0, _g1, …`` and time ``_t``, followed by ``more`` columns."""
+    keys = [f"_g{i}" for i in range(len(by))]
+    t = F.col(time) if isinstance(time, str) else time
+    return df.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], t.cast("bigint").alias("_t"), *more), keys
 
 
-def _union(probes: DataFrame, facts: DataFrame, width: int | None) -> DataFrame:
-    p = probes.withColumn("_k", F.lit(1))
-    f = facts.withColumn("_k", F.lit(0))
-    return p.unionByName(f, allowMissingColumns=True).withColumn("_b", _bucket(width))
+def _instants_and_facts(probes, facts, by, probe_time, fact_time, value_cols):
+    p, keys = _series(probes, by, probe_time)
+    value = F.struct(F.col(fact_time).cast("bigint").alias("time"), *[F.col(c) for c in value_cols])
+    f, _ = _series(facts, by, fact_time, value.alias("_f"))
+    known = [*keys, "_t"]
+    return (p.dropna(subset=known).distinct().withColumn("_is_probe", F.lit(True)),
+            f.dropna(subset=known).withColumn("_is_probe", F.lit(False)), keys)
 
 
-def _summary(facts: DataFrame, keys: list[str], width: int | None, direction: str) -> DataFrame:
-    pick = F.max_by if direction == BACKWARD else F.min_by
-    edge = F.max if direction == BACKWARD else F.min
-    return (
-        facts.withColumn("_b", _bucket(width))
-        .groupBy(*keys, "_b")
-        .agg(pick("_f", "_t").alias("_f"), edge("_t").alias("_t"))
-    )
+def _attach(probes: DataFrame, found: DataFrame, by: Sequence[str], probe_time, match: str) -> DataFrame:
+    """Every probe row with the answer of its instant; null keys and times have none."""
+    p, keys = _series(probes, by, probe_time, F.struct(*[F.col(c) for c in probes.columns]).alias("_p"))
+    return p.join(found, [*keys, "_t"], "left").select("_p.*", F.col("_m").alias(match))
 
 
-def _carry(probes: DataFrame, facts: DataFrame, keys: list[str], width: int | None,
-           direction: str, within_ms: int | None, levels: Sequence[int | None]) -> DataFrame:
-    """Normalised lookup. probes: keys, _t, _p; facts: keys, _t, _f. Returns keys, _t, _p, _m."""
-    u = _union(probes, facts, width)
-    carried = F.last("_f", ignorenulls=True).over(_running(direction, keys))
-    res = u.withColumn("_m", carried).where(F.col("_k") == 1).select(*keys, "_b", "_t", "_p", "_m")
+def _carry(events: DataFrame, keys: list[str], direction: str, widths: Sequence[int | None]) -> DataFrame:
+    """The answer ``_m`` of every probe instant among ``events``, looked up level by level."""
+    width, *upper = widths
+    rows = events.withColumn("_b", _bucket(F.col("_t"), width)).repartition(*keys, "_b")
+    found = rows.withColumn("_m", _carried(direction, keys)).where("_is_probe").select(*keys, "_b", "_t", "_m")
     if width is None:
-        return res.drop("_b")
-    step = 1 if direction == BACKWARD else -1
-    if within_ms is not None and within_ms <= width:
-        fb = _summary(facts, keys, width, direction).select(
-            *keys, (F.col("_b") + step).alias("_b"), F.col("_f").alias("_fb")
-        )
+        return found.drop("_b")
+    fact_time = F.when(~F.col("_is_probe"), F.col("_t"))
+    if direction == BACKWARD:
+        edge_fact, edge_time = F.max_by("_f", fact_time), F.max(fact_time)
+        outside = F.col("_b") * width - 1
+        inside = _bucket(F.col("_t") + 1, width)
     else:
-        edge = (F.col("_b") * F.lit(width) - 1) if direction == BACKWARD else ((F.col("_b") + 1) * F.lit(width))
-        p2 = (
-            probes.withColumn("_b", _bucket(width))
-            .select(*keys, "_b").distinct()
-            .select(*keys, "_b", edge.cast("bigint").alias("_t"), F.struct("_b").alias("_p"))
-        )
-        f2 = _summary(facts, keys, width, direction).select(*keys, "_t", "_f")
-        nxt, rest = (levels[0], levels[1:]) if levels else (None, ())
-        if nxt is not None and width is not None and nxt <= width:
-            nxt, rest = (rest[0], rest[1:]) if rest else (None, ())
-        fb = _carry(p2, f2, keys, nxt, direction, None, rest).select(
-            *keys, F.col("_p._b").alias("_b"), F.col("_m").alias("_fb")
-        )
-    out = res.join(fb, on=[*keys, "_b"], how="left")
-    return out.select(*keys, "_t", "_p", F.coalesce("_m", "_fb").alias("_m"))
-
-
-def _normalise(probes: DataFrame, facts: DataFrame, by: Sequence[str], probe_time, fact_time: str,
-               value_cols: Sequence[str]):
-    keys = _g(len(by))
-    pt = F.col(probe_time) if isinstance(probe_time, str) else probe_time
-    p = probes.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], pt.cast("bigint").alias("_t"),
-                      F.struct(*[F.col(c) for c in probes.columns]).alias("_p"))
-    f = facts.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(fact_time).cast("bigint").alias("_t"),
-                     F.struct(F.col(fact_time).cast("bigint").alias("time"), *[F.col(c) for c in value_cols]).alias("_f"))
-    return p, f, keys
+        edge_fact, edge_time = F.min_by("_f", fact_time), F.min(fact_time)
+        outside = (F.col("_b") + 1) * width
+        inside = _bucket(F.col("_t"), width) - 1
+    # Each bucket asks the level above for the fact just outside it, and offers its own edge fact.
+    edges = rows.groupBy(*keys, "_b").agg(edge_fact.alias("_f"), edge_time.alias("_t"))
+    no_fact = F.when(F.lit(False), F.col("_f"))
+    events_above = edges.select(*keys, F.inline(F.array(
+        F.struct(outside.alias("_t"), no_fact.alias("_f"), F.lit(True).alias("_is_probe")),
+        F.struct(F.col("_t"), F.col("_f"), F.lit(False).alias("_is_probe")),
+    ))).where(F.col("_t").isNotNull())
+    above = _carry(events_above, keys, direction, upper).select(*keys, inside.alias("_b"), F.col("_m").alias("_above"))
+    return found.join(above, [*keys, "_b"], "left").select(*keys, "_t", F.coalesce("_m", "_above").alias("_m"))
 
 
 def asof_lookup(
@@ -116,7 +101,6 @@ def asof_lookup(
     by: Sequence[str] = (),
     value_cols: Sequence[str] = (),
     direction: str = BACKWARD,
-    within_ms: int | None = None,
     bucket_ms: int = 60_000,
     levels: Sequence[int | None] = DEFAULT_LEVELS,
     match: str = "match",
@@ -125,16 +109,13 @@ def asof_lookup(
 
     ``backward`` finds the fact with the greatest time <= the probe time,
     ``forward`` the smallest time >= it, both within equal ``by`` values; an
-    exact time match counts. With ``within_ms``, matches farther away are null.
-    ``probe_time`` is a column name or expression. Fact times must be unique per ``by``.
+    exact time match counts, and null keys or times match nothing.
+    ``probe_time`` is a column name or expression. Fact times must be unique per
+    ``by``. ``levels`` are the bucket widths above ``bucket_ms``, ending in None.
     """
-    p, f, keys = _normalise(probes, facts, by, probe_time, fact_time, value_cols)
-    res = _carry(p, f, keys, bucket_ms, direction, within_ms, tuple(levels))
-    m = F.col("_m")
-    if within_ms is not None:
-        dist = F.abs(F.col("_t") - m["time"])
-        m = F.when(dist <= within_ms, m)
-    return res.select("_p.*", m.alias(match))
+    p, f, keys = _instants_and_facts(probes, facts, by, probe_time, fact_time, value_cols)
+    found = _carry(p.unionByName(f, allowMissingColumns=True), keys, direction, (bucket_ms, *levels))
+    return _attach(probes, found, by, probe_time, match)
 
 
 def nearest_lookup(
@@ -151,35 +132,16 @@ def nearest_lookup(
 ) -> DataFrame:
     """Add struct column ``match``: the fact nearest in time within ``tolerance_ms`` (inclusive).
 
-    Ties go to the earlier fact. Both directions are carried in one pass over
-    the same bucket partitioning (one shuffle, two sorts), and the adjacent
-    buckets' summaries cover facts just across a bucket edge.
+    Ties go to the earlier fact; null keys or times match nothing.
     """
     width = bucket_ms or max(60_000, int(tolerance_ms))
-    if width < tolerance_ms:
-        raise ValueError("bucket_ms must be at least tolerance_ms")
-    p, f, keys = _normalise(probes, facts, by, probe_time, fact_time, value_cols)
-    u = _union(p, f, width)
-    back = F.last("_f", ignorenulls=True).over(_running(BACKWARD, keys))
-    fwd = F.last("_f", ignorenulls=True).over(_running(FORWARD, keys))
-    res = (
-        u.withColumn("_mb", back).withColumn("_mf", fwd)
-        .where(F.col("_k") == 1).select(*keys, "_b", "_t", "_p", "_mb", "_mf")
-    )
-    s = f.withColumn("_b", _bucket(width)).groupBy(*keys, "_b").agg(
-        F.max_by("_f", "_t").alias("_last"), F.min_by("_f", "_t").alias("_first")
-    )
-    neighbours = (
-        s.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_pb"), F.lit(None).alias("_nf"))
-        .unionByName(s.select(*keys, (F.col("_b") - 1).alias("_b"), F.lit(None).alias("_pb"), F.col("_first").alias("_nf")))
-        .groupBy(*keys, "_b")
-        .agg(F.first("_pb", ignorenulls=True).alias("_pb"), F.first("_nf", ignorenulls=True).alias("_nf"))
-    )
-    out = res.join(neighbours, on=[*keys, "_b"], how="left")
-    b = F.coalesce("_mb", "_pb")
-    n = F.coalesce("_mf", "_nf")
-    db = F.col("_t") - b["time"]
-    dn = n["time"] - F.col("_t")
-    best = F.when(b.isNotNull() & (n.isNull() | (db <= dn)), b).otherwise(n)
-    best_d = F.when(b.isNotNull() & (n.isNull() | (db <= dn)), db).otherwise(dn)
-    return out.select("_p.*", F.when(best_d <= tolerance_ms, best).alias(match))
+    p, f, keys = _instants_and_facts(probes, facts, by, probe_time, fact_time, value_cols)
+    reached = F.sequence(_bucket(F.col("_t") - tolerance_ms, width), _bucket(F.col("_t") + tolerance_ms, width))
+    rows = p.withColumn("_b", _bucket(F.col("_t"), width)).unionByName(
+        f.withColumn("_b", F.explode(reached)), allowMissingColumns=True)
+    both = rows.withColumn("_before", _carried(BACKWARD, keys)).withColumn("_after", _carried(FORWARD, keys))
+    since, until = F.col("_t") - F.col("_before.time"), F.col("_after.time") - F.col("_t")
+    nearest = (F.when((since <= tolerance_ms) & (until.isNull() | (since <= until)), F.col("_before"))
+               .when(until <= tolerance_ms, F.col("_after")))
+    found = both.where("_is_probe").select(*keys, "_t", nearest.alias("_m"))
+    return _attach(probes, found, by, probe_time, match)

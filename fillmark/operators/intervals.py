@@ -13,48 +13,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillmark.functions.time import MS_PER_DAY
+from fillmark.functions.time import MS_PER_DAY, ms_day
 
 
-def validity_intervals(
-    ticks: DataFrame,
-    by: Sequence[str] = ("symbol",),
-    time: str = "time",
-    value_cols: Sequence[str] = ("vwap",),
-    bucket_ms: int = 60_000,
-    with_previous: bool = False,
-) -> DataFrame:
+def validity_intervals(ticks: DataFrame, by: Sequence[str] = ("symbol",), time: str = "time",
+                       bucket_ms: int = 60_000) -> DataFrame:
     """Add ``day`` and ``next_time`` (next tick of the same series and UTC day, else null).
 
-    With ``with_previous``, also ``prev`` = struct(time, *value_cols) of the
-    previous tick of the same series and day.
+    Ticks without a series or a time have no place in the order and are left out.
     """
     if MS_PER_DAY % bucket_ms:
         raise ValueError("bucket_ms must divide a day")
     by = list(by)
-    t = (
-        ticks.withColumn("_day", F.floor(F.col(time) / MS_PER_DAY).cast("bigint"))
-        .withColumn("_b", F.floor(F.col(time) / bucket_ms).cast("bigint"))
-    )
-    w = Window.partitionBy(*by, "_b").orderBy(time)
-    rows = t.withColumn("next_time", F.lead(time).over(w))
-    edge_aggs = [F.min(time).alias("_first")]
-    if with_previous:
-        val = F.struct(F.col(time).alias("time"), *[F.col(c) for c in value_cols])
-        rows = rows.withColumn("prev", F.lag(val).over(w))
-        edge_aggs.append(F.max_by(val, F.col(time)).alias("_last"))
-    s = t.groupBy(*by, "_day", "_b").agg(*edge_aggs)
-    ws = Window.partitionBy(*by, "_day").orderBy("_b")
-    edges = [F.lead("_first").over(ws).alias("_next_first")]
-    if with_previous:
-        edges.append(F.lag("_last").over(ws).alias("_prev_last"))
-    s = s.select(*by, "_b", *edges)
-    out = rows.join(s, on=[*by, "_b"], how="left").withColumn("next_time", F.coalesce("next_time", "_next_first"))
-    if with_previous:
-        out = out.withColumn("prev", F.coalesce("prev", "_prev_last")).drop("_prev_last")
+    rows = ticks.dropna(subset=[*by, time]).withColumn("_b", F.floor(F.col(time) / bucket_ms).cast("bigint"))
+    rows = rows.where(F.col("_b").isNotNull()).repartition(*by, "_b")
+    day = ms_day(F.col("_b") * bucket_ms)
+    # The first row is kept whole: needing the same columns, rows and summary share one shuffle and one scan.
+    firsts = rows.groupBy(*by, "_b").agg(F.min_by(F.struct(*rows.columns), time).alias("_first")).withColumn("_day", day)
+    later = F.lead("_first").over(Window.partitionBy(*by, "_day").orderBy("_b"))
+    edges = firsts.select(*by, "_b", later[time].alias("_next_first"))
+    inside = F.lead(time).over(Window.partitionBy(*by, "_b").orderBy(time))
     return (
-        out.withColumn("day", F.date_from_unix_date(F.col("_day").cast("int")))
-        .drop("_b", "_day", "_next_first")
+        rows.withColumn("next_time", inside).join(edges, [*by, "_b"], "left")
+        .withColumn("next_time", F.coalesce("next_time", "_next_first")).withColumn("day", day)
+        .drop("_b", "_next_first")
     )
 
 

@@ -7,10 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillmark.functions.time import MS_PER_DAY, ms_day
+from fillmark.functions.time import ms_day
 from fillmark.operators.asof import FORWARD, asof_lookup
 from fillmark.operators.intervals import validity_intervals
-from fillmark.operators.ticks import time_bars, vwap_ticks
+from fillmark.operators.ticks import time_bars
 from fillmark.plans.inputs import SYMBOL, market_ticks, pair_fills, unique_trades
 
 # Largest allowed difference between quoteQty and price * qty (one unit of the 8th place).
@@ -70,7 +70,7 @@ def tape_daily_coverage(tape: DataFrame) -> DataFrame:
             F.count(F.when(F.col("qty") == 0, 1)).alias("zero_qty_trades"),
         )
     )
-    iv = validity_intervals(per_tick, by=("symbol",), value_cols=())
+    iv = validity_intervals(per_tick)
     return iv.groupBy("symbol", "day").agg(
         F.sum("trades").alias("trades"),
         F.count(F.lit(1)).alias("ticks"),
@@ -111,13 +111,3 @@ def tape_reasons(tape: DataFrame) -> DataFrame:
 def tape_validation(tape: DataFrame) -> DataFrame:
     r = tape_reasons(tape)
     return r.where(F.size("reasons") > 0).select("symbol", "id", "time", "reasons")
-
-
-def add_day(df: DataFrame, time: str = "time") -> DataFrame:
-    return df.withColumn("day", ms_day(time))
-
-
-__all__ = [
-    "MS_PER_DAY", "tape_vwap_ticks", "tick_validity_intervals", "tape_gaps", "tape_daily_coverage",
-    "tape_vwap_bars", "tape_key_violations", "tape_validation", "vwap_ticks",
-]

@@ -68,7 +68,7 @@ def test_asof_and_nearest_match_brute_force(spark, seed):
 def test_padded_interval_join_does_not_depend_on_bins(spark, bin_ms):
     facts, probes = _case(7)
     ticks = spark.createDataFrame([(g, t, v) for g, t, v in facts if g == "a"], FACTS).withColumnRenamed("g", "symbol")
-    iv = validity_intervals(ticks, by=("symbol",), value_cols=("v",), bucket_ms=60_000)
+    iv = validity_intervals(ticks, by=("symbol",), bucket_ms=60_000)
     pts = spark.createDataFrame([(i, "a", t) for i, _, t in probes], PROBES)
     j = padded_interval_join(pts, iv, point_time="t", pad_ms=10_000, bin_ms=bin_ms)
     got = sorted((r.pid, r.iv_time) for r in j.collect())
