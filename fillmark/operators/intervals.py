@@ -25,8 +25,10 @@ def validity_intervals(ticks: DataFrame, by: Sequence[str] = ("symbol",), time:
     if MS_PER_DAY % bucket_ms:
         raise ValueError("bucket_ms must divide a day")
     by = list(by)
-    rows = ticks.dropna(subset=[*by, time]).withColumn("_b", F.floor(F.col(time) / bucket_ms).cast("bigint"))
-    rows = rows.where(F.col("_b").isNotNull()).repartition(*by, "_b")
+    rows = ticks.withColumn("_b", F.floor(F.col(time) / bucket_ms).cast("bigint"))
+    for key in [*by, time, "_b"]:
+        rows = rows.where(F.col(key).isNotNull())
+    rows = rows.repartition(*by, "_b")
     day = ms_day(F.col("_b") * bucket_ms)
     # The first row is kept whole: needing the same columns, rows and summary share one shuffle and one scan.
     firsts = rows.groupBy(*by, "_b").agg(F.min_by(F.struct(*rows.columns), time).alias("_first")).withColumn("_day", day)

@@ -44,6 +44,7 @@ class PartitionedTable:
         self.data_columns = [f.name for f in schema.fields if f.name not in self.partition_by]
         self.columns = self.data_columns + self.partition_by
         self._typed = T.StructType([schema[c] for c in self.columns])
+        self._staging: set[str] = set()
         # An append without rows creates the folder and changes nothing in an existing one.
         self._write(spark.createDataFrame([], self._typed), "append")
 
@@ -55,16 +56,21 @@ class PartitionedTable:
         return self.spark.read.schema(self._typed).parquet(self.location)
 
     def stage(self, df: DataFrame, job: str = "stage") -> DataFrame:
-        """Write ``df`` (table columns) to a fresh staging folder and return it read back."""
+        """Write ``df`` (table columns) to a fresh staging folder and return it read back.
+
+        :meth:`replace_partitions` deletes the folder; rows that were refused stay there for inspection.
+        """
         path = run_dir(self.spark, job)
+        self._staging.add(path)
         df.select(*[F.col(c).cast(self.schema[c].dataType) for c in self.columns]).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(T.StructType([self.schema[c] for c in self.columns])).parquet(path)
 
     def replace_partitions(self, staged: DataFrame, partitions: Iterable[dict]) -> None:
         """Make each listed partition hold exactly the staged rows that fall in it.
 
-        ``staged`` must already be materialised (see :meth:`stage`) and every
-        staged row must fall in a listed partition.
+        ``staged`` comes from :meth:`stage`, and every staged row must fall in a
+        listed partition. Its staging folder is deleted afterwards, so ``staged``
+        cannot be read again.
         """
         partitions = [dict(p) for p in partitions]
         if not partitions:
@@ -76,22 +82,38 @@ class PartitionedTable:
             if tuple(p[c] for c in self.partition_by) not in present:
                 folder = "/".join(f"{c}={_folder_value(p[c])}" for c in self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        self._delete_staging(staged)
+
+    def _delete_staging(self, staged: DataFrame) -> None:
+        """Delete the folders under ``staged`` that this table made."""
+        files = staged.inputFiles()
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in [p for p in self._staging if any(f"/{p.rsplit('/', 1)[1]}/" in f for f in files)]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            self._staging.remove(path)
+
+    def read_partitions(self, column: str, values: Iterable) -> DataFrame:
+        """The rows whose partition ``column`` is one of ``values``; other partitions are not listed or read.
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], job: str = "merge") -> DataFrame:
+        Literal values prune the scan; a join with a table of them would read everything.
+        """
+        return self.read().where(F.col(column).isin(list(set(values))))
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], job: str = "merge") -> None:
         """Merge ``updates`` into the partitions they touch: ``combine(existing ∪ updates)`` replaces them.
 
-        Only the touched partitions are read and rewritten. Returns the staged merged rows.
+        Only the touched partitions are read and rewritten; without updates nothing happens.
         """
         touched = [tuple(r) for r in updates.select(*self.partition_by).distinct().collect()]
+        if not touched:
+            return
         existing = self.read()
-        # Literal values prune the scan; a join with the touched partitions would read the whole table.
         for c, values in zip(self.partition_by, zip(*touched)):
             existing = existing.where(F.col(c).isin(list(set(values))))
         merged = combine(existing.select(*self.columns).unionByName(updates.select(*self.columns)))
         staged = self.stage(merged, job)
-        parts = [r.asDict() for r in staged.select(*self.partition_by).distinct().collect()]
-        self.replace_partitions(staged, parts)
-        return staged
+        self.replace_partitions(staged, [r.asDict() for r in staged.select(*self.partition_by).distinct().collect()])
 
 
 def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillmark.functions.pricing import ratio
-from fillmark.functions.time import ms_day, ntz_epoch_ms
+from fillmark.functions.time import MS_PER_DAY, ms_day, ntz_epoch_ms
 from fillmark.plans.fills import first_arrivals
 from fillmark.plans.inputs import FILL_KEY, PAIR_SPELLINGS, SYMBOL, TOLERANCE_MS, market_ticks
 from fillmark.plans.loads import KEYED_FILLS, RAW_TAPE, ingest_pages, merge_trades, upsert_fills
@@ -27,6 +29,11 @@ TICKS = T.StructType([
 ])
 
 
+def _days(df: DataFrame) -> list[dt.date]:
+    """The UTC days of a batch's rows, which name the partitions to read."""
+    return [r.day for r in df.select("day").distinct().collect()]
+
+
 def _latest_version(keys):
     def combine(df: DataFrame) -> DataFrame:
         cols = df.columns
@@ -104,7 +111,7 @@ def stream_late_fill_alerts(spark: SparkSession, fills_stream: DataFrame, arriva
 
     def write(batch: DataFrame, batch_id: int) -> None:
         a = first_arrivals(batch.select("order_uid", "tx_hash", "block_time", "fetched_at"))
-        seen = arrivals.read().join(a.select("day").distinct(), "day", "left_semi").where(F.col("first_batch") < batch_id)
+        seen = arrivals.read_partitions("day", _days(a)).where(F.col("first_batch") < batch_id)
         new = a.join(seen.select(*FILL_KEY), on=list(FILL_KEY), how="left_anti")
         late = new.where(F.col("delay_us") > 0).select(
             "order_uid", "tx_hash", "day", "first_fetched_at",
@@ -164,6 +171,28 @@ def _as_events(fills_stream: DataFrame, tape_stream: DataFrame, pairs, symbol: s
     return f.unionByName(t)
 
 
+def rematch_touched(tables: NearestMatchTables, new_fills: DataFrame, new_trades: DataFrame,
+                    tolerance_ms: int = TOLERANCE_MS, symbol: str = SYMBOL) -> DataFrame:
+    """Match anew the stored fills that a batch touched: its own, and those near any of its trades.
+
+    Only the days of those fills are read, and of the tape also the days that the tolerance reaches.
+    """
+    width = max(60_000, tolerance_ms)
+    reach = F.explode(F.array(F.col("time") - tolerance_ms, F.col("time") + tolerance_ms)).alias("at")
+    fill_days = {*_days(new_fills.select(F.to_date("block_time").alias("day"))),
+                 *_days(new_trades.select(reach).select(ms_day("at").alias("day")))}
+    margin = -(-tolerance_ms // MS_PER_DAY)
+    tape_days = {d + dt.timedelta(days=i) for d in fill_days for i in range(-margin, margin + 1)}
+    stored = tables.fills.read_partitions("day", fill_days).withColumn("cow_ts", ntz_epoch_ms("block_time"))
+    bucket = F.floor(F.col("cow_ts") / width)
+    near = new_trades.select(F.explode(F.sequence(
+        F.floor((F.col("time") - tolerance_ms) / width), F.floor((F.col("time") + tolerance_ms) / width))).alias("_b"))
+    touched = (stored.withColumn("_b", bucket).join(near.distinct(), "_b", "left_semi").select(*FILL_KEY)
+               .unionByName(new_fills.select(*FILL_KEY)).distinct())
+    tape = tables.tape.read_partitions("day", tape_days).drop("day")
+    return match_nearest(stored.join(touched, list(FILL_KEY), "left_semi"), market_ticks(tape, symbol), tolerance_ms)
+
+
 def stream_nearest_match(spark: SparkSession, fills_stream: DataFrame, tape_stream: DataFrame,
                          tables: NearestMatchTables, checkpoint: str, tolerance_ms: int = TOLERANCE_MS,
                          pairs=PAIR_SPELLINGS, symbol: str = SYMBOL, daily: bool = True) -> None:
@@ -176,7 +205,6 @@ def stream_nearest_match(spark: SparkSession, fills_stream: DataFrame, tape_stre
     summary of every touched day is recomputed from the stored matches.
     """
     events = _as_events(fills_stream, tape_stream, pairs, symbol)
-    width = max(60_000, tolerance_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -184,23 +212,15 @@ def stream_nearest_match(spark: SparkSession, fills_stream: DataFrame, tape_stre
         new_trades = batch.where(F.col("kind") == "trade").select("trade.*")
         upsert_fills(tables.fills, new_fills)
         merge_trades(tables.tape, new_trades)
-        trade_buckets = new_trades.select(F.floor(F.col("time") / width).cast("bigint").alias("_b")).distinct()
-        near = trade_buckets.select(F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b")).distinct()
-        fill_keys = new_fills.select(*FILL_KEY).distinct()
-        stored = tables.fills.read().withColumn("cow_ts", ntz_epoch_ms("block_time"))
-        stored = stored.withColumn("_b", F.floor(F.col("cow_ts") / width).cast("bigint"))
-        touched = stored.join(near, "_b", "left_semi").select(*FILL_KEY).unionByName(fill_keys).distinct()
-        pf = stored.join(touched, list(FILL_KEY), "left_semi").drop("_b")
-        ticks = market_ticks(tables.tape.read().drop("day"), symbol)
-        matched = match_nearest(pf, ticks, tolerance_ms).withColumn("version", F.lit(batch_id).cast("bigint"))
-        updates = matched.select(*[F.col(c) for c in NEAREST_RESULT.fieldNames()])
+        matched = rematch_touched(tables, new_fills, new_trades, tolerance_ms, symbol)
+        updates = matched.withColumn("version", F.lit(batch_id).cast("bigint")).select(*NEAREST_RESULT.fieldNames())
+        updates = updates.persist()
         tables.matches.merge(updates, _latest_version(list(FILL_KEY)), "matches_merge")
-        if daily:
-            days = updates.select("day").distinct()
-            m = tables.matches.read().join(days, "day", "left_semi")
-            summary = improvement_summary(m, "day")
-            staged = tables.daily.stage(summary, "daily_stage")
-            tables.daily.replace_partitions(staged, [r.asDict() for r in staged.select("day").distinct().collect()])
+        days = _days(updates)
+        if daily and days:
+            staged = tables.daily.stage(improvement_summary(tables.matches.read_partitions("day", days), "day"), "daily_stage")
+            tables.daily.replace_partitions(staged, [{"day": d} for d in days])
+        updates.unpersist()
         batch.unpersist()
 
     run_to_end(events.writeStream.foreachBatch(write), checkpoint)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fillmark.plans import fills as fill_plans
 from fillmark.plans import nearest
+from fillmark.plans.loads import merge_trades, upsert_fills
 from fillmark.plans.tape import tape_vwap_ticks
+from fillmark.session import shared_dir
 from fillmark.sinks.tables import PartitionedTable
 from fillmark.sources import tables as T
 from fillmark.streaming import jobs
 from fillmark.streaming.sources import read_table_stream
+from tests.conftest import DAY0_MS, fill_row, make_fills, make_tape, tape_rows
 
 
 def _split(df, folder, name, parts, order):
@@ -67,3 +71,20 @@ def test_streaming_nearest_equals_batch(spark, data_dir, scratch_dir):
     assert _sorted(jobs.nearest_output(tables)) == _sorted(nearest.price_improvements_nearest(fills, tape))
     assert _sorted(tables.daily.read().select("day", "fills", "matched")) == _sorted(
         nearest.daily_improvement(fills, tape).select("day", "fills", "matched"))
+
+
+def test_late_trade_changes_a_match_and_only_touched_days_are_read(spark, scratch_dir):
+    tables = jobs.NearestMatchTables(spark, scratch_dir)
+    day, noon = 86_400_000, DAY0_MS + 43_200_000
+    fills = make_fills(spark, [fill_row(f"o{d}", noon + d * day + 5_000, "WETH", 1, "USDC", 2400) for d in range(5)])
+    upsert_fills(tables.fills, fills)
+    merge_trades(tables.tape, make_tape(spark, tape_rows([(d, noon + d * day, 2400 + d, 1) for d in range(5)])))
+    late = make_tape(spark, tape_rows([(9, noon + day + 4_000, 2500, 1)]))
+    merge_trades(tables.tape, late)
+    matched = jobs.rematch_touched(tables, fills.limit(0), late)
+    assert [(r.order_uid, r.binance_weighted_price) for r in matched.collect()] == [("o1", 2500.0)]
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    days_read = {d for scan in re.findall(r"day#\d+ IN \(([^)]*)\)", plan) for d in scan.split(",")}
+    assert days_read == {"2024-10-13", "2024-10-14", "2024-10-15"}
+    staging = os.path.join(shared_dir(spark).removeprefix("file:"), "tape_merge")
+    assert os.listdir(staging) == [], "staged rows are deleted once they are stored"
