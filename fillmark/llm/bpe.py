@@ -42,7 +42,7 @@ from fillmark.llm.mapping import add_text_columns
 ship_by_value(__name__)
 
 #: Space-separated pieces of text whose tokens a task remembers; others are encoded each time.
-REMEMBERED_PIECES = 120_000
+REMEMBERED_PIECES = 400_000
 
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
                        T.StructField("decoded_sha256", T.StringType())])
