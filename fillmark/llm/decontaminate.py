@@ -1,15 +1,17 @@
 """Benchmark passages inside documents, found in spite of small changes (q-gram lemma, then alignment).
 
-Benchmark items are cut into overlapping passages. A text that holds a passage
-of ``m`` characters with at most ``k`` edits still shares at least
-``m - q + 1 - k * q`` of its q-grams with it, and they all lie within ``k``
-diagonals (place in the text minus place in the passage) of each other. So:
-
-1. every q-gram of a text is looked up among those of the passages;
-2. hits are counted in diagonal bands, wide enough and overlapping so that any
+A text quotes an item when it holds :data:`QUOTE` or more consecutive characters
+of it, wherever they start (or the whole of a shorter item), with few edits. A text
+that holds ``m`` characters with at most ``k`` edits still shares at least
+``m - q + 1 - k * q`` of their q-grams, and they all lie within ``k``
+diagonals (place in the text minus place in the item) of each other. So:
+
+1. every q-gram of a text is looked up among those of the items;
+2. hits are sorted into diagonal bands, wide enough and overlapping so that any
    ``k + 1`` neighbouring diagonals share a band;
-3. regions with enough hits are aligned with their passage inside the band, and
-   count as found when the edit distance keeps to the budget.
+3. where enough hits lie close together in an item, the passages around them are
+   aligned inside the band, from each start, and count as found when the edit
+   distance keeps to the budget of their length.
 
 Both sides are compared in lower case with white space runs as one blank.
 
@@ -36,9 +38,9 @@ from fillmark.llm.textblocks import TextBlock, text_blocks
 ship_by_value(__name__)
 
 GRAM = 10
-#: Characters of a passage, and from one passage of an item to the next.
+#: Characters of the shortest quote that counts, and of the longest passage aligned at once.
+QUOTE = 80
 PASSAGE = 100
-STEP = 50
 SHORTEST = 30
 #: Edits allowed per character of a passage.
 EDIT_RATE = 0.08
@@ -46,6 +48,8 @@ EDIT_RATE = 0.08
 BLOCK_CHARACTERS = 2_000_000
 
 _FILTER_BITS = 22
+_ALIGNED_AT_ONCE = 1 << 12
+_NONE = 1000  # more edits than any budget
 #: Lower case of the letters up to U+05FF: Latin, Greek, Cyrillic, Armenian.
 _LOWER = np.array([ord(chr(c).lower()[0]) for c in range(0x600)], np.uint32)
 
@@ -76,55 +80,76 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
     return (ten ^ (ten >> np.uint32(16))) * np.uint32(0x7FEB352D)
 
 
-def edits_within(passage: np.ndarray, region: np.ndarray, budget: int) -> int:
-    """Fewest edits that turn the passage into some part of the region; ``budget + 1`` if more are needed."""
-    places = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)  # the match may start anywhere in the region
-    for i, code in enumerate(passage, 1):
-        below = np.append(i, np.minimum(row[:-1] + (region != code), row[1:] + 1))
-        row = np.minimum.accumulate(below - places) + places
-        if row.min() > budget:
-            return budget + 1
-    return int(row.min())
+def edit_budget(length: int) -> int:
+    """Edits allowed in so many characters; short passages get a budget that leaves them a shared q-gram."""
+    return min(int(length * EDIT_RATE), (length - GRAM) // GRAM)
+
+
+def fewest_edits(passages: np.ndarray, regions: np.ndarray, shortest: np.ndarray, longest: np.ndarray,
+                 budgets: np.ndarray) -> np.ndarray:
+    """Per column the fewest edits that turn a beginning of the passage into some part of the region.
+
+    Beginnings have from ``shortest`` to ``longest`` characters, and count if they need no more edits than
+    ``budgets`` has for their length; :data:`_NONE` where none does. Character ``i`` of a passage may meet
+    characters ``i`` to ``i + w`` of its region, where the regions are ``w`` rows longer than the passages.
+    """
+    width = len(regions) - len(passages) + 1
+    places = np.arange(width, dtype=np.int16)[:, None]
+    best, column = np.full(passages.shape[1], _NONE, np.int16), np.arange(passages.shape[1])
+    row = np.zeros((width, len(column)), np.int16)  # the match may start anywhere in the region
+    for i in range(len(passages)):
+        below = row + (regions[i : i + width] != passages[i])
+        below[:-1] = np.minimum(below[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(below - places, axis=0) + places
+        least = row.min(axis=0)
+        fits = (shortest <= i + 1) & (i < longest) & (least <= budgets[i + 1])
+        best[column[fits]] = np.minimum(best[column[fits]], least[fits])
+        if i % 8 == 7:
+            going = (least <= budgets[-1]) & (i + 1 < longest)
+            if not going.all():
+                column, row, passages, regions = column[going], row[:, going], passages[:, going], regions[:, going]
+                shortest, longest = shortest[going], longest[going]
+            if not len(column):
+                break
+    return best
 
 
 class Passages:
-    """The passages of some benchmark items and an index of their q-grams."""
+    """Some benchmark items and an index of their q-grams."""
 
     def __init__(self, items: Iterable[tuple[object, str]]):
-        self.items, self.texts, self.budgets, needed = [], [], [], []
-        hashes, passage, place = [], [], []
+        self.items, texts = [], []
         for item, text in items:
             ((_, _, block),) = text_blocks(pa.array([text], pa.large_string()), limit=1 << 60)
             codes, _ = comparable(block)
             inked = np.flatnonzero(codes != 32)
             codes = codes[inked[0] : inked[-1] + 1] if len(inked) else codes[:0]
-            if len(codes) < SHORTEST:
-                continue
-            for start in range(0, max(1, len(codes) - PASSAGE + STEP), STEP):
-                start = min(start, max(0, len(codes) - PASSAGE))
-                part = codes[start : start + PASSAGE]
-                # Short passages get a budget that leaves them a shared q-gram.
-                budget = min(int(len(part) * EDIT_RATE), (len(part) - GRAM) // GRAM)
-                grams = gram_hashes(part)
-                hashes.append(grams)
-                passage.append(np.full(len(grams), len(self.texts)))
-                place.append(np.arange(len(grams)))
+            if len(codes) >= SHORTEST:
                 self.items.append(item)
-                self.texts.append(part)
-                self.budgets.append(budget)
-                needed.append(len(grams) - budget * GRAM)
-        self.needed = np.array(needed, np.int64)
-        self.band = np.array(self.budgets, np.int64) + 1
-        hashes, passage, place = (np.concatenate([np.zeros(0, int), *x]) for x in (hashes, passage, place))
+                texts.append(codes)
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.codes = np.concatenate([np.zeros(0, np.uint32), *texts])
+        self.shortest, self.longest = np.minimum(self.lengths, QUOTE), np.minimum(self.lengths, PASSAGE)
+        self.budgets = np.array([edit_budget(max(n, GRAM)) for n in range(PASSAGE + 1)], np.int16)
+        spare = np.arange(PASSAGE + 1) - GRAM + 1 - self.budgets.astype(np.int64) * GRAM
+        self.needed = np.array([spare[a : b + 1].min() for a, b in zip(self.shortest, self.longest)], np.int64)
+        self.band = self.budgets[self.longest].astype(np.int64) + 1
+        hashes = np.concatenate([np.zeros(0, np.uint32), *(gram_hashes(t) for t in texts)])
+        grams = self.lengths - GRAM + 1
+        item = np.repeat(np.arange(len(texts)), grams)
         order = np.argsort(hashes, kind="stable")
-        self.passage, self.place = passage[order], place[order]
-        self.hashes, self.first, self.count = np.unique(hashes[order].astype(np.uint32), return_index=True, return_counts=True)
+        self.item = item[order]
+        self.place = (np.arange(len(hashes)) - np.repeat(np.cumsum(grams) - grams, grams))[order]
+        self.hashes, self.first, self.count = np.unique(hashes[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint32(32 - _FILTER_BITS)] = True
 
-    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Rows (text, passage, band) with enough shared q-grams for the passage's edit budget."""
+    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows (text, item, band) around enough shared q-grams, and the first and last start of the passages there.
+
+        Rows of one text, item and band follow each other, and their starts do not overlap.
+        """
         grams = gram_hashes(codes)
         at = np.flatnonzero(self.filter[grams >> np.uint32(32 - _FILTER_BITS)])
         entry = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
@@ -135,37 +160,65 @@ class Passages:
         at, entry, text = at[whole], entry[whole], text[whole]
         times = self.count[entry]
         posting = np.arange(times.sum()) + np.repeat(self.first[entry] - np.cumsum(times) + times, times)
-        passage = self.passage[posting]
-        diagonal = np.repeat(at - starts[text], times) - self.place[posting] + PASSAGE  # never negative
-        band = diagonal // self.band[passage]
+        item, place = self.item[posting], self.place[posting]
+        band = (np.repeat(at - starts[text], times) - place) // self.band[item]
         # Band b covers the diagonals of b and b + 1, so each hit counts for two bands.
-        keys = np.stack([np.tile(np.repeat(text, times), 2), np.tile(passage, 2), np.concatenate([band, band - 1])], axis=1)
-        if not len(keys):
-            return keys
-        order = np.lexsort(keys.T[::-1])
-        keys = keys[order]
-        edges = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
-        hits = np.diff(np.append(edges, len(keys)))
-        return keys[edges[hits >= self.needed[keys[edges, 1]]]]
+        keys = np.stack([np.tile(np.repeat(text, times), 2), np.tile(item, 2), np.concatenate([band, band - 1]),
+                         np.tile(place, 2)], axis=1)
+        keys = keys[np.lexsort(keys.T[::-1])]
+        # A hit opens a row if the passages from it on can hold as many hits as needed.
+        needed = self.needed[keys[:, 1]]
+        last = np.minimum(np.arange(len(keys)) + needed - 1, max(0, len(keys) - 1))
+        enough = np.arange(len(keys)) + needed <= len(keys)
+        enough &= (keys[last, :3] == keys[:, :3]).all(axis=1)
+        enough &= keys[last, 3] - keys[:, 3] <= self.longest[keys[:, 1]] - GRAM
+        keys, ends = keys[enough], keys[last[enough], 3] + GRAM
+        latest = self.lengths[keys[:, 1]] - self.shortest[keys[:, 1]]
+        low = np.clip(ends - self.longest[keys[:, 1]], 0, latest)
+        high = np.minimum(keys[:, 3], latest)
+        follows = (keys[1:, :3] == keys[:-1, :3]).all(axis=1)
+        low[1:] = np.where(follows, np.maximum(low[1:], high[:-1] + 1), low[1:])
+        new = low <= high
+        return keys[new, :3], low[new], high[new]
+
+    def align(self, codes: np.ndarray, starts: np.ndarray, rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Fewest edits of the passages that start at ``begin`` in the items of some candidates."""
+        width = 2 * int(self.band.max())
+        edits = [np.zeros(0, np.int16)]
+        for i in range(0, len(rows), _ALIGNED_AT_ONCE):
+            (text, item, band), at = rows[i : i + _ALIGNED_AT_ONCE].T, begin[i : i + _ALIGNED_AT_ONCE]
+            left = self.lengths[item] - at
+            place = self.starts[item] + at + np.arange(PASSAGE)[:, None]
+            passages = self.codes[np.minimum(place, len(self.codes) - 1)]
+            place = starts[text] + at + band * self.band[item] + np.arange(PASSAGE + width - 1)[:, None]
+            # Beyond the text's ends stands a character that equals no other.
+            inside = (place >= starts[text]) & (place < starts[text + 1])
+            regions = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], np.uint32(0xFFFFFFFF))
+            edits.append(fewest_edits(passages, regions, self.shortest[item], np.minimum(left, PASSAGE), self.budgets))
+        return np.concatenate(edits)
 
     def found(self, column: pa.Array) -> Iterator[tuple[int, object, int]]:
-        """(row, item, fewest edits of a passage) for each item with a passage in the row's text."""
-        if not self.texts:
+        """(row, item, fewest edits of a passage) for each item that the row's text quotes."""
+        if not self.items:
             return
         for first_row, _, block in text_blocks(column):
             codes, starts = comparable(block)
+            rows, low, high = self.candidates(codes, starts)
             best: dict[tuple[int, object], int] = {}
-            for text, passage, band in self.candidates(codes, starts).tolist():
-                key = (first_row + text, self.items[passage])
-                if best.get(key) == 0:
-                    continue
-                wide, budget = int(self.band[passage]), self.budgets[passage]
-                begin = starts[text] + band * wide - PASSAGE - budget
-                end = begin + 2 * wide + 2 * budget + len(self.texts[passage])
-                region = codes[max(begin, starts[text]) : min(end, starts[text + 1])]
-                edits = edits_within(self.texts[passage], region, budget)
-                if edits <= budget:
-                    best[key] = min(edits, best.get(key, edits))
+
+            def note(rows: np.ndarray, edits: np.ndarray) -> None:
+                hit = edits < _NONE
+                for (text, item, _), n in zip(rows[hit].tolist(), edits[hit].tolist()):
+                    key = (first_row + text, self.items[item])
+                    best[key] = min(n, best.get(key, n))
+
+            # An unchanged quote starts at its first hit; where there is one, no other start can do better.
+            note(rows, self.align(codes, starts, rows, high))
+            open_ = np.array([best.get((first_row + t, self.items[i])) != 0 for t, i, _ in rows.tolist()], bool)
+            rows, low, times = rows[open_], low[open_], (high - low)[open_]
+            begin = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+            rows = np.repeat(rows, times, axis=0)
+            note(rows, self.align(codes, starts, rows, begin))
             for (row, item), edits in best.items():
                 yield row, item, edits
 

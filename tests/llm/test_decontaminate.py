@@ -38,8 +38,11 @@ def test_alignment_equals_the_plain_recurrence():
     for _ in range(100):
         a, b = rng.integers(0, 3, rng.integers(1, 20)), rng.integers(0, 3, rng.integers(0, 30))
         want = edits_plainly(a, b)
-        assert D.edits_within(a, b, 50) == want
-        assert D.edits_within(a, b, 3) == min(want, 4)
+        region = np.concatenate([np.full(len(a), 9), b, np.full(len(a), 9)])[:, None]
+        size = np.array([len(a)])
+        for budget in (50, 3):
+            got = D.fewest_edits(a[:, None], region, size, size, np.full(len(a) + 1, budget))
+            assert got[0] == (want if want <= budget else D._NONE)
 
 
 def test_planted_passages(spark):
@@ -67,17 +70,44 @@ def test_planted_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows if r[0] is not None} - {d for d, _ in want}
 
 
+def passage_edits(item, text):
+    """Fewest edits of any passage of the item that keeps to its budget, by the plain recurrence; else None."""
+    found = []
+    for start in range(max(1, len(item) - D.QUOTE + 1)):
+        row = [0] * (len(text) + 1)
+        for i, x in enumerate(item[start : start + D.PASSAGE], 1):
+            new = [i]
+            for j, y in enumerate(text, 1):
+                new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
+            row = new
+            if i >= min(D.QUOTE, len(item)) and min(row) <= D.edit_budget(i):
+                found.append(min(row))
+    return min(found, default=None)
+
+
 def test_nothing_within_the_budget_is_missed():
     rng = np.random.default_rng(9)
-    item = prose(rng, 15)[:99]
-    passages = D.Passages([(1, item)])
-    plain = re.sub(r"\s+", " ", item)
-    for edits in range(0, 12):
-        for _ in range(10):
-            text = prose(rng, 20) + " " + edited(rng, item, edits) + " " + prose(rng, 20)
-            best = edits_plainly(plain, re.sub(r"\s+", " ", text))
-            found = list(passages.found(pa.array([text])))
-            assert found == ([(0, 1, best)] if best <= passages.budgets[0] else [])
+    for length, tries in ((79, 10), (99, 2)):
+        item = re.sub(r"\s+", " ", prose(rng, 25)[:length].strip())
+        passages = D.Passages([(1, item)])
+        for edits in range(0, 12):
+            for _ in range(tries):
+                text = prose(rng, 8) + " " + edited(rng, item, edits) + " " + prose(rng, 8)
+                best = passage_edits(item, re.sub(r"\s+", " ", text))
+                assert list(passages.found(pa.array([text]))) == ([] if best is None else [(0, 1, best)])
+                whole = edits_plainly(item, re.sub(r"\s+", " ", text))
+                assert best is not None or whole > D.edit_budget(len(item))
+
+
+def test_a_partial_quote_is_found_wherever_it_starts():
+    rng = np.random.default_rng(5)
+    item = re.sub(r"\s+", " ", prose(rng, 60))[:300].strip()
+    passages = D.Passages([(7, item)])
+    texts = [f"{prose(rng, 20)} | {item[k : k + 80]} | {prose(rng, 20)}" for k in range(len(item) - 79)]
+    assert list(passages.found(pa.array(texts))) == [(k, 7, 0) for k in range(len(texts))]
+    changed = [t.replace(item[k + 40 : k + 43], "#", 1) for k, t in enumerate(texts)]
+    assert {row for row, _, _ in passages.found(pa.array(changed))} == set(range(len(texts)))
+    assert not list(passages.found(pa.array([f"{prose(rng, 20)} {item[100:150]} {prose(rng, 20)}"])))
 
 
 def test_small_blocks_and_empty_tables(spark, monkeypatch):
