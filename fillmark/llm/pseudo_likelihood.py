@@ -5,9 +5,10 @@ the two after it. The sum of the log-probabilities is the text's pseudo-likeliho
 fluent text scores high per word, word salad and debris low.
 
 Words are hashed to :data:`TOKENS` tokens, so any word of any language has one. A
-word's probability has two factors, as in class-based language models: the
-network predicts the word's frequency class, and the corpus counts give the word's share of
-its class. Counts are taken over all documents. The network learns from a fixed share
+word's probability is a product of the network's decisions, as in a hierarchical softmax:
+first among classes of equal total frequency, then down a binary tree over the tokens of
+the class. Every decision depends on the context; untrained, they give the words'
+shares of the corpus. Counts are taken over all documents. The network learns from a fixed share
 of all word positions, so from more of them in a larger corpus: several trainers
 run through their parts of the examples and their weights are averaged, in rounds.
 
@@ -45,6 +46,11 @@ ROUNDS = 2
 _INPUTS = 1 << 12  # the network's view of a context word is coarser
 _EDGE = _INPUTS  # beyond the text's beginning or end
 _SCORED_AT_ONCE = 1 << 15
+#: First rows of the classes and of the tree nodes among the network's weights, after those of the context words.
+_CLASS_ROWS = len(CONTEXT) * (_INPUTS + 1)
+_NODE_ROWS = _CLASS_ROWS + CLASSES
+#: A row of weights used less often than this in a batch moves by its share of so many uses.
+_FULL_STEP_USES = 20
 
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
                        T.StructField("mean_log_likelihood", T.DoubleType())])
@@ -66,41 +72,107 @@ def contexts(block: TextBlock, found: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+@dataclass
+class TokenTrees:
+    """The way to each token down the tree of its class: weight rows of the nodes, and whether it goes left there."""
+
+    first: np.ndarray
+    length: np.ndarray
+    node: np.ndarray
+    left: np.ndarray
+
+    def steps(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of all words in turn: (number of the word, node, left)."""
+        length = self.length[found]
+        word = np.repeat(np.arange(len(found)), length)
+        at = np.arange(len(word)) + (self.first[found] - np.cumsum(length) + length).take(word)
+        return word, self.node.take(at), self.left.take(at)
+
+
 @dataclass
 class MaskedModel:
-    """Class of each token, log share of each token in its class, and the network's weights."""
+    """Class of each token, the trees of the classes, and the network's weights.
+
+    The weights have a row for each context word at each place, each class and each tree node;
+    the last column is the bias.
+    """
 
     token_class: np.ndarray
-    log_share: np.ndarray
+    trees: TokenTrees
     weights: dict[str, np.ndarray]
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        tables = self.weights["context"]
-        return np.tanh(sum(tables[k][context[:, k]] for k in range(len(CONTEXT))))
-
-    def class_log_probabilities(self, context: np.ndarray) -> np.ndarray:
-        logits = self.hidden(context) @ self.weights["output"] + self.weights["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        rows = self.weights["rows"]
+        hidden = np.tanh(sum(rows.take(context[:, k] + k * (_INPUTS + 1), axis=0) for k in range(len(CONTEXT))))
+        hidden[:, HIDDEN] = 1  # meets the bias
+        return hidden
+
+    def class_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        odds = hidden @ self.weights["rows"][_CLASS_ROWS:_NODE_ROWS].T
+        odds -= odds.max(axis=1, keepdims=True)
+        np.exp(odds, out=odds)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return odds
 
     def log_probabilities(self, context: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Of each word given its neighbours."""
         parts = [np.zeros(0)]
         for i in range(0, len(found), _SCORED_AT_ONCE):
-            own = self.token_class[found[i : i + _SCORED_AT_ONCE]]
-            parts.append(self.class_log_probabilities(context[i : i + _SCORED_AT_ONCE])[np.arange(len(own)), own])
-        return np.concatenate(parts) + self.log_share[found]
-
-    def learn(self, context: np.ndarray, found: np.ndarray, rate: float) -> None:
-        """One step of gradient ascent on the log-probabilities of some words' classes."""
-        hidden, own = self.hidden(context), self.token_class[found]
-        error = -np.exp(self.class_log_probabilities(context))
-        error[np.arange(len(own)), own] += 1
-        back = (error @ self.weights["output"].T) * (1 - hidden**2)
-        self.weights["output"] += rate * (hidden.T @ error) / len(own)
-        self.weights["bias"] += rate * error.mean(axis=0)
-        for k in range(len(CONTEXT)):  # each table row moves with the words that use it, so its step is not averaged
-            np.add.at(self.weights["context"][k], context[:, k], 0.05 * rate * back)
+            some = found[i : i + _SCORED_AT_ONCE]
+            hidden = self.hidden(context[i : i + _SCORED_AT_ONCE])
+            own = self.class_probabilities(hidden)[np.arange(len(some)), self.token_class[some]]
+            word, node, left = self.trees.steps(some)
+            score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights["rows"].take(node, axis=0))
+            lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
+            parts.append(np.log(np.maximum(own, 1e-30)) - np.bincount(word, weights=lost, minlength=len(some)))
+        return np.concatenate(parts)
+
+    def learn(self, context: np.ndarray, found: np.ndarray, rate: float) -> np.ndarray:
+        """One step of gradient ascent on the log-probabilities of some words; returns the rows used, with repeats."""
+        rows, hidden = self.weights["rows"], self.hidden(context)
+        classes = rows[_CLASS_ROWS:_NODE_ROWS]
+        error = -self.class_probabilities(hidden)
+        error[np.arange(len(found)), self.token_class[found]] += 1
+        word, node, left = self.trees.steps(found)
+        weights, seen = rows.take(node, axis=0), hidden.take(word, axis=0)
+        missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
+        back = error @ classes
+        if len(word):
+            begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            back[word[begins]] += np.add.reduceat(weights * missed[:, None], begins, axis=0)
+        back *= 1 - hidden**2
+        classes += rate / len(found) * (error.T @ hidden)
+        used = np.concatenate([*(context[:, k] + k * (_INPUTS + 1) for k in range(len(CONTEXT))), node])
+        moves = np.concatenate([back] * len(CONTEXT) + [seen * missed[:, None]])
+        # A row moves with the words that use it: by the sum of a few steps, by the mean of many.
+        uses = np.bincount(used, minlength=len(rows))
+        moves *= (rate / np.maximum(uses.take(used), _FULL_STEP_USES))[:, None]
+        np.add.at(rows.reshape(-1), (used[:, None] * (HIDDEN + 1) + np.arange(HIDDEN + 1)).ravel(), moves.ravel())
+        return used
+
+
+def token_trees(order: np.ndarray, mass: np.ndarray, classes: np.ndarray) -> tuple[TokenTrees, np.ndarray]:
+    """Trees that halve the frequency of each class's tokens again and again, and the log odds of left at each node.
+
+    ``order`` has the tokens by class, ``mass`` and ``classes`` their frequencies and classes in that order.
+    """
+    before = np.concatenate([[0], np.cumsum(mass)])
+    token = np.arange(len(order))
+    low, high = np.searchsorted(classes, classes), np.searchsorted(classes, classes, side="right")
+    odds, steps = np.zeros(len(order)), []
+    while len(token):
+        going = high - low > 1
+        token, low, high = token[going], low[going], high[going]
+        # A node is named by the place where it parts the tokens.
+        middle = np.clip(np.searchsorted(before, (before[low] + before[high]) / 2), low + 1, high - 1)
+        odds[middle] = np.log((before[middle] - before[low]) / (before[high] - before[middle]))
+        left = token < middle
+        steps.append((order[token], middle, left))
+        low, high = np.where(left, low, middle), np.where(left, middle, high)
+    tokens_, node, left = (np.concatenate(x) for x in zip(*steps, strict=True))
+    by_token = np.argsort(tokens_, kind="stable")
+    length = np.bincount(tokens_, minlength=len(order))
+    return TokenTrees(np.cumsum(length) - length, length, node[by_token] + _NODE_ROWS, left[by_token]), odds
 
 
 def model_from_counts(counts: np.ndarray, seed: int = 1) -> MaskedModel:
@@ -111,12 +183,12 @@ def model_from_counts(counts: np.ndarray, seed: int = 1) -> MaskedModel:
     token_class = np.zeros(TOKENS, np.int64)
     token_class[order] = np.minimum((mass * CLASSES).astype(np.int64), CLASSES - 1)
     in_class = np.bincount(token_class, weights=smoothed, minlength=CLASSES)
-    rng = np.random.default_rng(seed)
-    share = np.maximum(in_class, 1e-9) / smoothed.sum()
-    weights = {"context": (0.1 * rng.standard_normal((len(CONTEXT), _INPUTS + 1, HIDDEN))).astype(np.float32),
-               "output": (0.1 * rng.standard_normal((HIDDEN, CLASSES))).astype(np.float32),
-               "bias": np.log(share).astype(np.float32)}
-    return MaskedModel(token_class, np.log(smoothed / in_class[token_class]), weights)
+    trees, odds = token_trees(order, smoothed[order], token_class[order])
+    rows = np.zeros((_NODE_ROWS + TOKENS, HIDDEN + 1), np.float32)
+    rows[:_NODE_ROWS, :HIDDEN] = 0.1 * np.random.default_rng(seed).standard_normal((_NODE_ROWS, HIDDEN))
+    rows[_CLASS_ROWS:_NODE_ROWS, HIDDEN] = np.log(np.maximum(in_class, 1e-9) / smoothed.sum())
+    rows[_NODE_ROWS:, HIDDEN] = odds
+    return MaskedModel(token_class, trees, {"rows": rows})
 
 
 def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:

@@ -20,6 +20,20 @@ def test_probabilities_add_up_to_one():
     assert abs(np.exp(model.log_probabilities(around, every)).sum() - 1) < 1e-4
 
 
+def test_words_of_one_class_are_told_apart_by_context():
+    rng = np.random.default_rng(4)
+    model = P.model_from_counts(np.ones(P.TOKENS))
+    one, other = np.flatnonzero(model.token_class == model.token_class[9])[[0, -1]]
+    around = np.array([[5, 6, 7, 8], [15, 16, 17, 18]])
+    for _ in range(200):
+        kind = rng.integers(0, 2, 64)
+        model.learn(around[kind], np.where(kind, other, one), 0.5)
+    here, there = (model.log_probabilities(around, np.array([t, t])) for t in (one, other))
+    assert here[0] > there[0] + 1 and there[1] > here[1] + 1
+    total = sum(np.exp(model.log_probabilities(np.tile(around[0], (P.TOKENS, 1)), np.arange(P.TOKENS))))
+    assert abs(total - 1) < 1e-3
+
+
 def test_fluent_text_scores_higher(spark):
     rng = np.random.default_rng(2)
     fluent = [sentences(rng, 60) for _ in range(300)]
