@@ -8,9 +8,11 @@ Words are hashed to :data:`TOKENS` tokens, so any word of any language has one.
 word's probability is a product of the network's decisions, as in a hierarchical softmax:
 first among classes of equal total frequency, then down a binary tree over the tokens of
 the class. Every decision depends on the context; untrained, they give the words'
-shares of the corpus. Counts are taken over all documents. The network learns from a fixed share
-of all word positions, so from more of them in a larger corpus: several trainers
-run through their parts of the examples and their weights are averaged, in rounds.
+shares of the corpus. Counts are taken over all documents.
+
+The network learns from every word of every document, in rounds. In a round each task
+starts from the same weights and runs through its own documents; then each row of
+weights becomes the mean of the tasks' rows, by how often they used it.
 
 Null and empty texts have no words, a score of zero and no mean. Repeated rows score
 alike. An empty corpus gives an untrained model and an empty result.
@@ -28,8 +30,7 @@ from pyspark.sql import types as T
 
 from fillmark.functions.shipping import ship_by_value
 from fillmark.llm.mapping import add_text_columns
-from fillmark.llm.textblocks import TextBlock, mix, text_blocks
-from fillmark.session import shared_dir
+from fillmark.llm.textblocks import TextBlock, text_blocks
 
 ship_by_value(__name__)
 
@@ -38,9 +39,6 @@ CLASSES = 64
 HIDDEN = 16
 #: Places of the context, seen from the hidden word.
 CONTEXT = [-2, -1, 1, 2]
-#: One of so many word positions is a training example.
-EXAMPLE_SHARE = 64
-TRAINERS = 16
 ROUNDS = 2
 
 _INPUTS = 1 << 12  # the network's view of a context word is coarser
@@ -207,56 +205,41 @@ def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
     return sums
 
 
-def training_examples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """A fixed share of all word positions: ``token``, its ``context``, and a ``trainer`` to learn from it."""
-    def pick(batches):
-        for batch in batches:
-            for _, _, block in text_blocks(batch.column(0)):
-                found = tokens(block)
-                around = contexts(block, found)
-                # Chosen by the words themselves, so a repeated run takes the same ones.
-                key = mix(block.word_hashes + mix((around @ np.array([1, 1 << 13, 1 << 26, 1 << 39])).astype(np.uint64)))
-                chosen = np.flatnonzero(key % np.uint64(EXAMPLE_SHARE) == 0)
-                trainer = (key[chosen] >> np.uint64(40)) % np.uint64(TRAINERS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(trainer.astype(np.int32)), pa.array(found[chosen].astype(np.int32)),
-                     *(pa.array(c.astype(np.int32)) for c in around[chosen].T)], names)
-
-    names = ["trainer", "token", *(f"c{k}" for k in range(len(CONTEXT)))]
-    return docs.select(text).mapInArrow(pick, ", ".join(f"{n} int" for n in names))
-
-
 def train(docs: DataFrame, text: str = "text", rate: float = 0.5, batch_size: int = 256) -> MaskedModel:
-    """Count all words, then train the network on examples from the whole corpus."""
-    spark = docs.sparkSession
-    shared_dir(spark)  # sets a checkpoint folder where the session has none
+    """Count all words, then train the network on all of them."""
     model = model_from_counts(count_words(docs, text))
-    examples = training_examples(docs, text).repartition(TRAINERS, "trainer").checkpoint()
+    columns = [f"w{k}" for k in range(HIDDEN + 1)]
 
     def learn(sent, step):
         def run(batches):
-            own = sent.value
-            own.weights = {k: w.copy() for k, w in own.weights.items()}
-            seen = 0
+            start = sent.value
+            own = MaskedModel(start.token_class, start.trees, {"rows": start.weights["rows"].copy()})
+            uses = np.zeros(len(own.weights["rows"]), np.int64)
             for batch in batches:
-                columns = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
-                for i in range(0, len(columns), batch_size):
-                    own.learn(columns[i : i + batch_size, 1:], columns[i : i + batch_size, 0], step)
-                seen += len(columns)
-            if seen:
-                flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype("<f4")
-                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()])], ["seen", "weights"])
+                for _, _, block in text_blocks(batch.column(0)):
+                    found = tokens(block)
+                    around = contexts(block, found)
+                    used = [own.learn(around[i : i + batch_size], found[i : i + batch_size], step)
+                            for i in range(0, len(found), batch_size)]
+                    if used:
+                        uses += np.bincount(np.concatenate(used), minlength=len(uses))
+                        uses[_CLASS_ROWS:_NODE_ROWS] += len(found)
+            row = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row), pa.array(uses[row]), *(pa.array(w) for w in own.weights["rows"][row].T.copy())],
+                ["row", "uses", *columns])
 
         return run
 
+    schema = ", ".join(["row long", "uses long", *(f"{c} float" for c in columns)])
+    sums = [F.sum(F.col(c) * F.col("uses")) / F.sum("uses") for c in columns]
     for k in range(ROUNDS):
-        sent = spark.sparkContext.broadcast(model)
-        trained = examples.mapInArrow(learn(sent, rate / (k + 1)), "seen long, weights binary").collect()
-        if not trained:
-            break
-        mean = np.average([np.frombuffer(r.weights, "<f4") for r in trained], axis=0, weights=[r.seen for r in trained])
-        for name, weight in model.weights.items():
-            model.weights[name], mean = mean[: weight.size].reshape(weight.shape).astype(np.float32), mean[weight.size :]
+        sent = docs.sparkSession.sparkContext.broadcast(model)
+        trained = docs.select(text).mapInArrow(learn(sent, rate / (k + 1)), schema)
+        means = trained.groupBy("row").agg(*(m.alias(c) for m, c in zip(sums, columns, strict=True))).toArrow()
+        rows = model.weights["rows"].copy()
+        rows[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], axis=1)
+        model = MaskedModel(model.token_class, model.trees, {"rows": rows})
     return model
 
 

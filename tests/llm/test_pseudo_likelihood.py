@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from fillmark.llm import pseudo_likelihood as P
+from fillmark.llm.textblocks import text_blocks
 
 
 def sentences(rng, n):
@@ -51,6 +53,18 @@ def test_fluent_text_scores_higher(spark):
     assert score[900].n_tokens == 0 and score[900].log_likelihood == 0 and score[901].mean_log_likelihood is None
 
 
+def test_every_word_is_learned_from(spark):
+    texts = [" ".join(f"word{i}x{k}" for k in range(50)) for i in range(20)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trained, untrained = P.train(corpus), P.model_from_counts(P.count_words(corpus))
+    ((_, _, block),) = text_blocks(pa.array(texts))
+    found = P.tokens(block)
+    moved = (trained.weights["rows"] != untrained.weights["rows"]).any(axis=1)
+    around = P.contexts(block, found)
+    assert all(moved[around[:, k] + k * (around.max() + 1)].all() for k in range(4))
+    assert moved[untrained.trees.steps(found)[1]].all()
+
+
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert P.score_documents(docs, P.train(docs)).count() == 0
