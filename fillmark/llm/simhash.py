@@ -156,22 +156,28 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return keys.select("prints").mapInArrow(search, "a long, b long").distinct()
 
 
-def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Per document: id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id of its group."""
+def _grouped_prints(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Per document ``id`` and ``print``; per distinct print its smallest id ``first_id`` and its group's ``root``."""
     def prints(column: pa.Array) -> list[np.ndarray]:
         values = np.array([fingerprint(t, shingle_words) for t in column.to_pylist()], np.uint64)
         return [values.view(np.int64)]
 
     shared_dir(docs.sparkSession)  # sets a checkpoint folder where the session has none
     added = T.StructType([T.StructField("print", T.LongType())])
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # The text's digest tells apart rows that share an id.
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     # Written once: the texts are hashed a single time though the fingerprints are read twice.
     rows = add_text_columns(rows, "text", added, lambda: prints).checkpoint()
     nodes = rows.groupBy("print").agg(F.min("id").alias("first_id"))
     roots = connected_components(fingerprint_links(nodes, radius))
     groups = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left")
-    groups = groups.select("print", "first_id", F.coalesce("root", "print").alias("root"))
+    return rows, groups.select("print", "first_id", F.coalesce("root", "print").alias("root"))
+
+
+def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """Per document: id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id of its group."""
+    rows, groups = _grouped_prints(docs, doc_id, text, shingle_words, radius)
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = groups.join(names, "root").select("print", "component_id")
     return rows.join(named, "print").select(
@@ -181,11 +187,16 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` whose document names its group, with all their columns.
+    """One row of ``docs`` for each group, with all its columns: the one with the smallest id, then text digest.
 
-    Of rows that share an id, one stays. Rows without an id cannot name a group and are kept.
+    Rows without an id stand behind those with one.
     """
-    groups = near_copy_groups(docs, doc_id, text, shingle_words, radius)
-    names = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id).distinct()
-    kept = docs.join(names, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.unionByName(docs.where(F.col(doc_id).isNull()))
+    rows, groups = _grouped_prints(docs, doc_id, text, shingle_words, radius)
+    rank = F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")
+    # First within each fingerprint, so that many copies of a text are one row when they meet their group.
+    firsts = rows.groupBy("print").agg(F.min(rank).alias("first"))
+    firsts = firsts.join(groups.select("print", "root"), "print").groupBy("root").agg(F.min("first").alias("first"))
+    chosen = firsts.select(F.col("first.id").alias("_id"), F.col("first.digest").alias("_chosen"))
+    kept = docs.withColumn("_digest", F.xxhash64(text)).join(
+        chosen, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_chosen")), "left_semi")
+    return kept.dropDuplicates([doc_id, "_digest"]).drop("_digest")

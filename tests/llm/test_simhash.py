@@ -91,7 +91,14 @@ def test_groups_of_documents(spark):
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(x for x in names.values() if x is not None)
-    assert kept.where("doc_id IS NULL").count() == 2
+    assert [r.text for r in kept.where("doc_id IS NULL").collect()] == ["a text of its own"]
+
+
+def test_every_group_keeps_one_row_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{k}{i}" for i in range(50)) for k in ("a", "b", "c"))
+    rows = [(1, one), (1, two), (2, two), (2, one), (None, three), (None, three), (3, one), (1, one)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, 1), (two, 1), (three, None)]
 
 
 def test_empty_table(spark):
