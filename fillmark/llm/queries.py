@@ -6,13 +6,14 @@ Tokenizer files are looked up in the folder that the environment variable TOKENI
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillmark.llm import (
-    bpe, chat, decontaminate, pseudo_likelihood, quality, simhash, token_counts, token_files, toxicity,
+    bpe, chat, decontaminate, merkle, pseudo_likelihood, quality, simhash, token_counts, token_files, toxicity,
 )
 from fillmark.session import run_dir
 
@@ -110,3 +111,16 @@ def document_pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """All conversations with legal role sequences, rendered turn by turn."""
     return chat.format_conversations(_read(spark, folder, "conversations"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds: a fifth of them are checked in lower case."""
+    docs, text = _read(spark, folder, "documents"), F.col("text")
+    digest = lambda written: merkle.digest_of(*map(F.col, ["doc_id", "source", "lang", "n_chars"]), written)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, digest(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
+    leaves = docs.select("doc_id", "source", digest(text).alias("leaf"), changed.alias("changed"))
+    proved = merkle.prove_rows(leaves, "source", "doc_id", "leaf", run_dir(spark, "manifest"))
+    found = merkle.folded_root(F.coalesce("row.changed", "row.leaf"), F.col("siblings"))
+    return proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"),
+        found.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
