@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillmark.llm import (
-    bpe, chat, decontaminate, merkle, pseudo_likelihood, quality, simhash, token_counts, token_files, toxicity,
+    bpe, chat, decontaminate, merkle, pseudo_likelihood, quality, sharding, simhash, token_counts, token_files,
+    toxicity,
 )
 from fillmark.session import run_dir
 
@@ -124,3 +125,16 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"),
         found.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+#: Shards that the corpus is dealt to.
+SHARDS = 40
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle the corpus into shards of equal row counts, and read every document's place back from them."""
+    shards = sharding.write_shards(_read(spark, folder, "documents"), run_dir(spark, "shards"), SHARDS)
+    text = F.coalesce("row.text", F.lit(""))
+    return shards.select(
+        "row.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
