@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and returns DataFrames:
 * :mod:`url_lists` - URL filtering by lists that change over time
 * :mod:`chat` - cheapest repair of chat role sequences, and rendering
 * :mod:`pseudo_likelihood` - document scores from a masked two-sided language model
+* :mod:`alignment` - groups and links between the tokens of two tokenizers
+* :mod:`sharding` - a corpus shuffled into equal shards
+* :mod:`merkle` - one digest for a dataset, and a proof for each of its rows
 
 :mod:`queries` applies them to the tables of a folder. Nothing outside this
 package imports it.

@@ -9,12 +9,13 @@ import os
 import string
 
 import numpy as np
+import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillmark.llm import (
-    bpe, chat, decontaminate, merkle, pseudo_likelihood, quality, sharding, simhash, token_counts, token_files,
-    toxicity,
+    alignment, bpe, chat, decontaminate, merkle, pseudo_likelihood, quality, sharding, simhash, token_counts,
+    token_files, toxicity,
 )
 from fillmark.session import run_dir
 
@@ -127,6 +128,20 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         found.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, and how common their links are."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(_tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        source, model = a.read(), b.read()
+    size = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
+    aligned = alignment.align_documents(_read(spark, folder, "documents"), source, model)
+    aligned = aligned.withColumn("groups_sha256", F.coalesce(F.sha2("groups", 256), F.lit(""))).drop("groups")
+    # Encoding takes longest, so its result is kept for the counts and for their use.
+    target = run_dir(spark, "token_alignment")
+    aligned.write.option("compression", "zstd").parquet(target)
+    aligned = spark.read.schema(aligned.schema).parquet(target)
+    return alignment.rate_links(aligned, alignment.count_links(aligned, size), size)
+
+
 #: Shards that the corpus is dealt to.
 SHARDS = 40
 
