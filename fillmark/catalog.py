@@ -122,6 +122,18 @@ def fill_markouts(spark: SparkSession, root: str) -> DataFrame:
     return markets.fill_markouts(*_ft(spark, root), T.read_markets(spark, root))
 
 
+def volume_matched_baseline(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.volume import volume_matched_baseline as baseline
+
+    return baseline(*_ft(spark, root), T.read_markets(spark, root))
+
+
+def routed_baselines(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.routes import routed_baselines as baselines
+
+    return baselines(*_ft(spark, root), T.read_markets(spark, root))
+
+
 def strict_vs_nearest_fill_diff(spark: SparkSession, root: str) -> DataFrame:
     return strict.strict_vs_nearest_fill_diff(*_ft(spark, root))
 
@@ -360,6 +372,33 @@ def backfill_days(spark: SparkSession, root: str) -> DataFrame:
     return backfill(spark, store, fills, tape, days[0], days[-1])
 
 
+def tape_day_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the day before the latest fetch from the fetched pages; returns what is stored for it then."""
+    from pyspark.sql import functions as F
+
+    from fillmark.plans import reload
+    from fillmark.schemas import TAPE_COLUMNS
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "tape_day_reload")
+    table, fetched = reload.marked_tape_table(spark, f"{base}/tape"), T.read_tape_pages(spark, root)
+    reload.store_tape(table, T.read_tape(spark, root))
+    day = reload.last_full_day(fetched)
+    if day is not None:
+        reload.reload_day(table, fetched, day, f"{base}/verdicts")
+    return table.read().where(F.col("day") == F.lit(day)).select(*TAPE_COLUMNS, "reloaded")
+
+
+def nightly_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Replay all nightly runs on what had been delivered by then; returns every version of every day's figures."""
+    from fillmark.plans.restatements import ImprovementVersions, replay_runs
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "nightly_restatements")
+    versions = replay_runs(ImprovementVersions(spark, base), *_ft(spark, root), T.read_tape_pages(spark, root), f"{base}/unusable_fills")
+    return versions.select("day", "run_date", "fills", "new_fills", "matched", "weighted_improvement", "previous_improvement")
+
+
 # --- streaming jobs, run over the stored tables as file streams until all files are processed -----------
 
 def _stream_dirs(spark: SparkSession, job: str):
