@@ -372,6 +372,46 @@ def backfill_days(spark: SparkSession, root: str) -> DataFrame:
     return backfill(spark, store, fills, tape, days[0], days[-1])
 
 
+def keyed_order_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all fills by day and pair of tokens into a table keyed by order; returns the verdict on each load."""
+    from fillmark.plans.orders import OrderStore, load_orders
+    from fillmark.session import run_dir
+
+    base = run_dir(spark, "keyed_order_load")
+    return load_orders(OrderStore(spark, base), T.read_fills(spark, root), f"{base}/conflicts")
+
+
+def improvement_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise the stored results by day, and report each day's last week and whole past from the summaries."""
+    from fillmark.plans import summaries
+    from fillmark.session import run_dir
+
+    table = summaries.summary_table(spark, run_dir(spark, "improvement_to_date"))
+    summaries.store_summaries(table, T.read_price_improvements(spark, root))
+    return summaries.improvement_to_date(table.read())
+
+
+def tape_paged_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """The last full day of the measured market, from the pages of a walk back from its newest trade."""
+    from fillmark.plans.inputs import SYMBOL
+    from fillmark.plans.reload import last_full_day
+
+    fetched = T.read_tape_pages(spark, root)
+    return pages.walked_trades(fetched, SYMBOL, last_full_day(fetched) or PAGE_WALK_DAY)
+
+
+def tape_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Continue the stored tape with the fetched pages; returns the trades added. Where each market stands is stored beside it."""
+    from fillmark.plans import catchup
+    from fillmark.session import run_dir
+
+    base, tape = run_dir(spark, "tape_catch_up"), T.read_tape(spark, root)
+    store = catchup.GrowingTape(spark, base)
+    catchup.start_from(store, tape)
+    catchup.catch_up(store, T.read_tape_pages(spark, root)).write.parquet(f"{base}/standing")
+    return catchup.trades_after(store, tape)
+
+
 def tape_day_reload(spark: SparkSession, root: str) -> DataFrame:
     """Reload the day before the latest fetch from the fetched pages; returns what is stored for it then."""
     from pyspark.sql import functions as F

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillmark.functions.time import MS_PER_DAY
+from fillmark.functions.time import MS_PER_DAY, ms_day
 from fillmark.operators.lists import walk_chains
+from fillmark.schemas import TAPE_COLUMNS
 from fillmark.sources.pages import page_edges, page_status, page_trades
 
 
@@ -86,3 +87,11 @@ def page_chain_walk(pages: DataFrame, window_start: dt.date, window_end: dt.date
     out = walked.join(edges, on="page_id", how="inner")
     kept = (F.col("last_time") >= s) & (F.col("first_time") < e)
     return out.select("symbol", F.col("step").cast("int").alias("step"), "page_id", "first_time", "last_time", kept.alias("kept"))
+
+
+def walked_trades(pages: DataFrame, symbol: str, day: dt.date) -> DataFrame:
+    """The trades of one UTC day of a market, from the pages of a walk back from its newest trade, each once."""
+    own = pages.where(F.col("symbol") == symbol)
+    kept = page_chain_walk(own, day).where("kept").select("page_id")
+    trades = page_trades(own.join(kept, "page_id", "left_semi"), with_position=False)
+    return trades.where(ms_day("time") == F.lit(day)).dropDuplicates(["id"]).select(*TAPE_COLUMNS)

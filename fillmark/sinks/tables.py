@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,14 @@ class ValidationError(Exception):
 
 def _folder_value(value) -> str:
     """A partition value as it stands in folder names."""
-    return quote(str(value), safe=" !$&()+,-.;@_~")
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else quote(str(value), safe=" !$&()+,-.;@_~")
+
+
+def _one_of(column: str, values: Iterable) -> Column:
+    """Whether a column has one of some literal values, null included."""
+    values = set(values)
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
 
 
 class PartitionedTable:
@@ -98,7 +105,7 @@ class PartitionedTable:
 
         Literal values prune the scan; a join with a table of them would read everything.
         """
-        return self.read().where(F.col(column).isin(list(set(values))))
+        return self.read().where(_one_of(column, values))
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], job: str = "merge") -> None:
         """Merge ``updates`` into the partitions they touch: ``combine(existing ∪ updates)`` replaces them.
@@ -110,7 +117,7 @@ class PartitionedTable:
             return
         existing = self.read()
         for c, values in zip(self.partition_by, zip(*touched)):
-            existing = existing.where(F.col(c).isin(list(set(values))))
+            existing = existing.where(_one_of(c, values))
         merged = combine(existing.select(*self.columns).unionByName(updates.select(*self.columns)))
         staged = self.stage(merged, job)
         self.replace_partitions(staged, [r.asDict() for r in staged.select(*self.partition_by).distinct().collect()])

@@ -1,77 +1,144 @@
-"""Paged tape source: fetch a window of a market's trades from a paging endpoint in parallel.
-
-The exchange returns at most ``limit`` trades per request, oldest first,
-starting at a trade-id cursor (or the newest trades without a cursor).
-Walking back one page at a time is serial. Here the driver makes the newest
-request and a logarithmic number of probes to find a cursor that starts
-before the window; every page between that cursor and the newest id is then
-requested in parallel on the executors, and the window filter and
-de-duplication run in Spark.
+"""An exchange's trade history as a Spark data source, for batch and streaming reads.
+
+The exchange answers a page at a time: up to ``limit`` trades from a trade id on, oldest
+first, or the newest ones when no id is given. Ids rise with time, so both ends of a
+window of time are found by bisection, and only the pages between them are requested, in
+parallel: each partition is a range of ids. A stream's offsets are trade ids too.
+
+:func:`tape_source` makes the data source from a function that requests one page::
+
+    spark.dataSource.register(tape_source(fetch_page))
+    spark.readStream.format("exchange_tape").option("symbol", "ETHUSDC").load()
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from fillmark.functions.shipping import ship_by_value
 from fillmark.schemas import TAPE, TAPE_COLUMNS
 
 ship_by_value(__name__)
 
-# fetch_page(symbol, from_id or None, limit) -> list of trade dicts, oldest first
+#: fetch_page(symbol, from_id or None, limit) gives a list of trades as dicts, oldest first.
 FetchPage = Callable[[str, "int | None", int], list]
+FORMAT = "exchange_tape"
+#: Pages that one task requests.
+PAGES_PER_PARTITION = 20
+
+
+@dataclass
+class IdRange(InputPartition):
+    """Trades with ``first <= id < after``."""
+
+    first: int
+    after: int
+
+
+class Market:
+    """One market's pages."""
+
+    def __init__(self, fetch_page: FetchPage, options: dict):
+        self.fetch_page, self.symbol, self.limit = fetch_page, options["symbol"], int(options.get("limit", 1000))
+
+    def newest(self) -> int | None:
+        page = self.fetch_page(self.symbol, None, self.limit)
+        return page[-1]["id"] if page else None
+
+    def first_since(self, time: int, after: int) -> int:
+        """The smallest id from which on all trades below ``after`` have at least this time."""
+        low, high = 0, after
+        while low < high:
+            middle = (low + high) // 2
+            trade = next(self.trades(middle, high), None)  # the first one held, should ids be missing
+            if trade is not None and trade["time"] < time:
+                low = trade["id"] + 1
+            else:
+                high = middle
+        return low
+
+    def trades(self, first: int, after: int) -> Iterator[dict]:
+        while first < after:
+            page = self.fetch_page(self.symbol, first, self.limit)
+            yield from (t for t in page if t["id"] < after)
+            first = max(first + self.limit, page[-1]["id"] + 1 if page else 0)
+
+    def ranges(self, first: int, after: int) -> list[IdRange]:
+        step = self.limit * PAGES_PER_PARTITION
+        return [IdRange(i, min(i + step, after)) for i in range(first, after, step)]
+
+    def read(self, part: IdRange) -> Iterator[tuple]:
+        number = lambda x: Decimal(str(x))
+        for t in self.trades(part.first, part.after):
+            yield (t["id"], self.symbol, number(t["price"]), number(t["qty"]), number(t["quoteQty"]), t["time"], t["isBuyerMaker"], t["isBestMatch"])
 
-_RAW = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("price", T.StringType()), T.StructField("qty", T.StringType()),
-    T.StructField("quoteQty", T.StringType()), T.StructField("time", T.LongType()),
-    T.StructField("isBuyerMaker", T.BooleanType()), T.StructField("isBestMatch", T.BooleanType()),
-])
 
+class _WindowReader(DataSourceReader):
+    def __init__(self, market: Market, options: dict):
+        self.market, self.start, self.end = market, options.get("start_ms"), options.get("end_ms")
 
-def _first_cursor(fetch_page: FetchPage, symbol: str, newest_first_id: int, limit: int, start_ms: int) -> int:
-    """A cursor whose page starts before ``start_ms`` (or the first trade), by doubling steps back.
+    def partitions(self) -> list[IdRange]:
+        newest = self.market.newest()
+        if newest is None:
+            return [IdRange(0, 0)]
+        after = newest + 1 if self.end is None else self.market.first_since(int(self.end), newest + 1)
+        first = 0 if self.start is None else self.market.first_since(int(self.start), after)
+        return self.market.ranges(first, after) or [IdRange(0, 0)]
 
-    An empty page is a gap in the ids; the window may go on before it.
+    def read(self, partition: IdRange) -> Iterator[tuple]:
+        return self.market.read(partition)
+
+
+class _IdStream(DataSourceStreamReader):
+    def __init__(self, market: Market, options: dict):
+        self.market, self.first = market, int(options.get("first_id", 0))
+
+    def initialOffset(self) -> dict:
+        return {"id": self.first}
+
+    def latestOffset(self) -> dict:
+        newest = self.market.newest()
+        return {"id": self.first if newest is None else max(self.first, newest + 1)}
+
+    def partitions(self, start: dict, end: dict) -> list[IdRange]:
+        return self.market.ranges(start["id"], end["id"])
+
+    def read(self, partition: IdRange) -> Iterator[tuple]:
+        return self.market.read(partition)
+
+
+def tape_source(fetch_page: FetchPage) -> type[DataSource]:
+    """A data source to register with a session.
+
+    Options: ``symbol``; ``limit`` (page size); for batch reads ``start_ms`` and ``end_ms`` (a half-open
+    window of trade times); for streams ``first_id``, the id to begin with.
     """
-    step = limit
-    while True:
-        cursor = max(newest_first_id - step, 0)
-        page = fetch_page(symbol, cursor, limit)
-        if cursor == 0 or page and page[0]["time"] < start_ms:
-            return cursor
-        step *= 2
+    class ExchangeTape(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return FORMAT
+
+        def schema(self):
+            return TAPE
+
+        def reader(self, schema) -> DataSourceReader:
+            return _WindowReader(Market(fetch_page, self.options), self.options)
+
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return _IdStream(Market(fetch_page, self.options), self.options)
+
+    return ExchangeTape
 
 
-def fetch_tape(spark: SparkSession, fetch_page: FetchPage, symbol: str, start_ms: int, end_ms: int,
-               limit: int = 1000, partitions: int | None = None) -> DataFrame:
+def fetch_tape(spark: SparkSession, fetch_page: FetchPage, symbol: str, start_ms: int, end_ms: int, limit: int = 1000) -> DataFrame:
     """Trades of ``symbol`` with ``start_ms <= time < end_ms``, once per id, with the tape schema."""
-    newest = fetch_page(symbol, None, limit)
-    if not newest:
-        return spark.createDataFrame([], TAPE)
-    top = newest[-1]["id"]
-    low = _first_cursor(fetch_page, symbol, newest[0]["id"], limit, start_ms)
-    cursors = spark.range(low, top + 1, limit, numPartitions=partitions)
-
-    def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for c in b["id"].tolist():
-                rows = fetch_page(symbol, int(c), limit)
-                if rows:
-                    out = pd.DataFrame(rows)
-                    for col in ("price", "qty", "quoteQty"):
-                        out[col] = out[col].astype(str)
-                    yield out[[f.name for f in _RAW.fields]]
-
-    raw = cursors.mapInPandas(pages, _RAW)
-    trades = raw.select(
-        "id", F.lit(symbol).alias("symbol"),
-        *[F.col(c).cast(TAPE[c].dataType).alias(c) for c in ("price", "qty", "quoteQty")],
-        "time", "isBuyerMaker", "isBestMatch",
-    )
+    spark.dataSource.register(tape_source(fetch_page))
+    trades = spark.read.format(FORMAT).options(symbol=symbol, start_ms=start_ms, end_ms=end_ms, limit=limit).load()
     window = (F.col("time") >= start_ms) & (F.col("time") < end_ms)
     return trades.where(window).dropDuplicates(["id"]).select(*TAPE_COLUMNS)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fillmark.functions.time import ms_day
 from fillmark.operators.lists import walk_chains
+from fillmark.plans.pages import walked_trades
+from fillmark.plans.reload import last_full_day
 from fillmark.schemas import TAPE_COLUMNS
 from fillmark.sinks.tables import PartitionedTable
+from fillmark.sources import tables as T
 from fillmark.sources.fetch import fetch_tape
+from fillmark.sources.pages import page_trades
 
 SCHEMA = "k int, v string, day date"
 
@@ -69,3 +78,24 @@ def test_a_cycle_is_an_error(spark):
     links = spark.createDataFrame([(1, 2), (2, 1)], "node int, next int")
     with pytest.raises(ValueError, match="cycle"):
         walk_chains(links, links.where("node = 1"), max_rounds=3)
+
+
+def test_merges_keep_rows_without_a_day(spark, scratch_dir):
+    table = PartitionedTable(spark, f"{scratch_dir}/t", StructType.fromDDL("id long, day date"), ["day"])
+    for i in range(3):
+        table.merge(spark.createDataFrame([(i, None)], "id long, day date"), lambda rows: rows)
+    assert sorted(r.id for r in table.read_partitions("day", [None]).collect()) == [0, 1, 2]
+    table.replace_partitions(table.stage(table.read().where("id < 0")), [{"day": None}])
+    assert table.read().count() == 0
+
+
+def test_walked_day_equals_stored_day(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    pages = T.read_tape_pages(spark, root)
+    day = last_full_day(pages)
+    fetched = {r.id: r for r in page_trades(pages).where("symbol = 'ETHUSDC'").where(ms_day("time") == F.lit(day)).collect()}
+    got = walked_trades(pages, "ETHUSDC", day).collect()
+    assert got and sorted(r.id for r in got) == sorted(fetched)
+    assert all((r.price, r.time) == (fetched[r.id].price, fetched[r.id].time) for r in got)
+    stored = T.read_tape(spark, root).where("symbol = 'ETHUSDC'").where(ms_day("time") == F.lit(day)).select("id").distinct()
+    assert {r.id for r in stored.collect()} <= set(fetched)
