@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillmark.plans.loads import RAW_TAPE, merge_trades, raw_tape_table
-from fillmark.schemas import TAPE_COLUMNS
+from fillmark.plans.inputs import TRADE_KEY
+from fillmark.plans.loads import merge_trades, raw_tape_table
+from fillmark.schemas import TAPE, TAPE_COLUMNS
 from fillmark.sinks.tables import PartitionedTable
 from fillmark.sources.pages import page_trades
 from fillmark.streaming.sources import run_to_end
@@ -27,9 +28,13 @@ class GrowingTape:
 
     def __init__(self, spark: SparkSession, location: str):
         self.tape = raw_tape_table(spark, f"{location}/tape")
-        self.waiting = PartitionedTable(spark, f"{location}/waiting", RAW_TAPE, ["symbol", "day"])
+        self.waiting = PartitionedTable(spark, f"{location}/waiting", TAPE, ["symbol"])
         self.ends = PartitionedTable(spark, f"{location}/ends", ENDS, ["symbol"])
 
+    def hold(self, trades: DataFrame) -> None:
+        """Let trades wait, each once."""
+        self.waiting.merge(trades.select(*TAPE_COLUMNS), lambda rows: rows.dropDuplicates(list(TRADE_KEY)), "waiting_trades")
+
     def set_ends(self, ends: DataFrame) -> None:
         staged = self.ends.stage(ends, "tape_ends")
         self.ends.replace_partitions(staged, [{"symbol": r.symbol} for r in staged.select("symbol").collect()])
@@ -58,7 +63,7 @@ def _start_over(store: GrowingTape, ends: DataFrame) -> DataFrame:
     symbols = [r.symbol for r in early.collect()]
     if symbols:
         begun = store.tape.read_partitions("symbol", symbols).checkpoint()
-        merge_trades(store.waiting, begun.drop("day"))
+        store.hold(begun)
         nothing = store.tape.stage(begun.where(F.lit(False)), "tape_taken_back")
         store.tape.replace_partitions(nothing, [r.asDict() for r in begun.select("symbol", "day").distinct().collect()])
     return ends.where(~F.col("symbol").isin(symbols))
@@ -70,7 +75,7 @@ def catch_up(store: GrowingTape, pages: DataFrame) -> DataFrame:
     ``waiting`` counts the trades held back behind a missing id, which is ``last_id`` + 1.
     """
     fetched = page_trades(pages, with_position=False).where(F.col("id").isNotNull() & F.col("time").isNotNull())
-    merge_trades(store.waiting, fetched.select(*TAPE_COLUMNS))
+    store.hold(fetched)
     # The tables are rewritten below, so what they hold now is put aside first.
     ends = _start_over(store, store.ends.read().checkpoint())
     trades = store.waiting.read().join(ends, "symbol", "left").where("last_id IS NULL OR id > last_id")
@@ -83,7 +88,7 @@ def catch_up(store: GrowingTape, pages: DataFrame) -> DataFrame:
     store.set_ends(begun.select(first.alias("first_id"), F.col("until").alias("last_id"), "symbol"))
     held_back = store.waiting.stage(later, "waiting_trades")
     standing = store.ends.read().join(held_back.groupBy("symbol").agg(F.count("*").alias("waiting")), "symbol", "left").checkpoint()
-    parts = store.waiting.read().select("symbol", "day").distinct().collect()
+    parts = store.waiting.read().select("symbol").distinct().collect()
     store.waiting.replace_partitions(held_back, [r.asDict() for r in parts])
     return standing.select("symbol", "last_id", F.coalesce("waiting", F.lit(0)).alias("waiting"))
 

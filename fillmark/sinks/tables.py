@@ -82,7 +82,8 @@ class PartitionedTable:
         partitions = [dict(p) for p in partitions]
         if not partitions:
             return
-        self._write(staged.select(*self.columns), "overwrite")
+        # Rows of a partition meet in few tasks, so it gets few files; large ones are split by size.
+        self._write(staged.select(*self.columns).hint("rebalance", *self.partition_by), "overwrite")
         present = {tuple(r) for r in staged.select(*self.partition_by).distinct().collect()}
         nothing = self.spark.createDataFrame([], T.StructType([self.schema[c] for c in self.data_columns]))
         for p in partitions:
