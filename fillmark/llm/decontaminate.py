@@ -16,15 +16,19 @@ diagonals (place in the text minus place in the item) of each other. So:
 Both sides are compared in lower case with white space runs as one blank.
 
 Items are taken in blocks of bounded size, each block against all documents.
-Items of fewer than :data:`SHORTEST` characters are too common to tell anything
-and are not searched; null items and texts match nothing. Repeated items or rows
-are reported once each.
+Items of fewer than :data:`SHORTEST` characters leave no room for edits. They count
+where they stand in a text exactly, as whole words; take common phrases out of the
+benchmark first. Null and blank items and null texts match nothing. Repeated items or
+rows are reported once each. Very long texts, and long runs of one character, are
+worked through a bounded number of shared q-grams at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +53,8 @@ BLOCK_CHARACTERS = 2_000_000
 
 _FILTER_BITS = 22
 _ALIGNED_AT_ONCE = 1 << 12
+#: Pairs of equal q-grams of texts and items that are sorted at once, about.
+_HITS_AT_ONCE = 1 << 19
 _NONE = 1000  # more edits than any budget
 #: Lower case of the letters up to U+05FF: Latin, Greek, Cyrillic, Armenian.
 _LOWER = np.array([ord(chr(c).lower()[0]) for c in range(0x600)], np.uint32)
@@ -69,6 +75,10 @@ def comparable(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
 
 
+def _string(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", errors="replace")
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     """A 32-bit hash of the :data:`GRAM` characters from each place on, built from hashes of 2, 4 and 8."""
     if len(codes) < GRAM:
@@ -119,6 +129,7 @@ class Passages:
 
     def __init__(self, items: Iterable[tuple[object, str]]):
         self.items, texts = [], []
+        self.short: dict[str, list] = {}
         for item, text in items:
             ((_, _, block),) = text_blocks(pa.array([text], pa.large_string()), limit=1 << 60)
             codes, _ = comparable(block)
@@ -127,6 +138,8 @@ class Passages:
             if len(codes) >= SHORTEST:
                 self.items.append(item)
                 texts.append(codes)
+            elif len(codes):
+                self.short.setdefault(_string(codes), []).append(item)
         self.lengths = np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.codes = np.concatenate([np.zeros(0, np.uint32), *texts])
@@ -145,10 +158,27 @@ class Passages:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.hashes >> np.uint32(32 - _FILTER_BITS)] = True
 
-    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows (text, item, band) around enough shared q-grams, and the first and last start of the passages there.
-
-        Rows of one text, item and band follow each other, and their starts do not overlap.
+    @cached_property
+    def _short_search(self) -> ahocorasick.Automaton:
+        search = ahocorasick.Automaton()
+        for text, items in self.short.items():
+            search.add_word(text, (len(text), items))
+        search.make_automaton()
+        return search
+
+    def short_items(self, text: str) -> set:
+        """The short items that stand in a text as whole words."""
+        found = set()
+        for last, (length, items) in self._short_search.iter(text):
+            before, after = text[max(0, last - length) : last - length + 1], text[last + 1 : last + 2]
+            if not before.isalnum() and not after.isalnum():
+                found.update(items)
+        return found
+
+    def shared_grams(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places in the texts that hold a q-gram of the items, its entry in the index, and the text; some at a time.
+
+        Neighbouring parts overlap by more than a passage, so each passage lies within one of them.
         """
         grams = gram_hashes(codes)
         at = np.flatnonzero(self.filter[grams >> np.uint32(32 - _FILTER_BITS)])
@@ -158,12 +188,30 @@ class Passages:
         text = np.searchsorted(starts, at, side="right") - 1
         whole = at + GRAM <= starts[text + 1]
         at, entry, text = at[whole], entry[whole], text[whole]
+        hits, overlap, first = np.cumsum(self.count[entry]), PASSAGE + 4 * int(self.band.max()), 0
+        while first < len(at):
+            after = np.searchsorted(hits, hits[first] + _HITS_AT_ONCE)
+            after = max(int(after), int(np.searchsorted(at, at[first] + 2 * overlap)))
+            yield at[first:after], entry[first:after], text[first:after]
+            first = len(at) if after >= len(at) else int(np.searchsorted(at, at[after] - overlap))
+
+    def candidates(self, at: np.ndarray, entry: np.ndarray, text: np.ndarray, starts: np.ndarray,
+                   settled: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows (text, item, band) around enough shared q-grams, and the first and last start of the passages there.
+
+        Rows of one text, item and band follow each other, and their starts do not overlap. Pairs of a text
+        and an item in ``settled``, as ``text * len(self.items) + item``, are left out.
+        """
         times = self.count[entry]
         posting = np.arange(times.sum()) + np.repeat(self.first[entry] - np.cumsum(times) + times, times)
         item, place = self.item[posting], self.place[posting]
-        band = (np.repeat(at - starts[text], times) - place) // self.band[item]
+        at, text = np.repeat(at - starts[text], times), np.repeat(text, times)
+        if settled:
+            going = ~np.isin(text * len(self.items) + item, settled)
+            at, text, item, place = at[going], text[going], item[going], place[going]
+        band = (at - place) // self.band[item]
         # Band b covers the diagonals of b and b + 1, so each hit counts for two bands.
-        keys = np.stack([np.tile(np.repeat(text, times), 2), np.tile(item, 2), np.concatenate([band, band - 1]),
+        keys = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1]),
                          np.tile(place, 2)], axis=1)
         keys = keys[np.lexsort(keys.T[::-1])]
         # A hit opens a row if the passages from it on can hold as many hits as needed.
@@ -199,28 +247,38 @@ class Passages:
 
     def found(self, column: pa.Array) -> Iterator[tuple[int, object, int]]:
         """(row, item, fewest edits of a passage) for each item that the row's text quotes."""
-        if not self.items:
-            return
         for first_row, _, block in text_blocks(column):
             codes, starts = comparable(block)
-            rows, low, high = self.candidates(codes, starts)
-            best: dict[tuple[int, object], int] = {}
+            if self.short:
+                for text, (a, b) in enumerate(zip(starts, starts[1:])):
+                    yield from ((first_row + text, item, 0) for item in self.short_items(_string(codes[a:b])))
+            best: dict[tuple[int, int], int] = {}
 
             def note(rows: np.ndarray, edits: np.ndarray) -> None:
                 hit = edits < _NONE
                 for (text, item, _), n in zip(rows[hit].tolist(), edits[hit].tolist()):
-                    key = (first_row + text, self.items[item])
-                    best[key] = min(n, best.get(key, n))
-
-            # An unchanged quote starts at its first hit; where there is one, no other start can do better.
-            note(rows, self.align(codes, starts, rows, high))
-            open_ = np.array([best.get((first_row + t, self.items[i])) != 0 for t, i, _ in rows.tolist()], bool)
-            rows, low, times = rows[open_], low[open_], (high - low)[open_]
-            begin = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
-            rows = np.repeat(rows, times, axis=0)
-            note(rows, self.align(codes, starts, rows, begin))
-            for (row, item), edits in best.items():
-                yield row, item, edits
+                    best[text, item] = min(n, best.get((text, item), n))
+
+            def still_open(rows: np.ndarray) -> np.ndarray:
+                return np.array([best.get((t, i)) != 0 for t, i, _ in rows.tolist()], bool)
+
+            for part in self.shared_grams(codes, starts) if self.items else ():
+                rows, low, high = self.candidates(*part, starts, [t * len(self.items) + i for (t, i), n in best.items() if n == 0])
+                going = still_open(rows)
+                rows, low, high = rows[going], low[going], high[going]
+                # An unchanged quote starts at its first hit; where there is one, no other start can do better.
+                note(rows, self.align(codes, starts, rows, high))
+                going = still_open(rows)
+                rows, low, times = rows[going], low[going], (high - low)[going]
+                begin = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+                rows = np.repeat(rows, times, axis=0)
+                note(rows, self.align(codes, starts, rows, begin))
+            # Repeated items are reported once.
+            closest: dict[tuple[int, object], int] = {}
+            for (text, item), edits in best.items():
+                key = first_row + text, self.items[item]
+                closest[key] = min(edits, closest.get(key, edits))
+            yield from ((row, item, edits) for (row, item), edits in closest.items())
 
 
 def passage_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[Passages]:

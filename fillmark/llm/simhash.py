@@ -21,7 +21,8 @@ smallest document id of a group names it.
 
 Null and empty texts have fingerprint zero and link like any other. Rows
 without an id get their group's name, but never name a group; a group of
-such rows alone has a null name. Repeated rows stay repeated.
+such rows alone has a null name. Repeated rows stay repeated. A very long text is
+held whole by one task, with eight bytes for each of its words.
 """
 
 from __future__ import annotations
@@ -196,7 +197,8 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # First within each fingerprint, so that many copies of a text are one row when they meet their group.
     firsts = rows.groupBy("print").agg(F.min(rank).alias("first"))
     firsts = firsts.join(groups.select("print", "root"), "print").groupBy("root").agg(F.min("first").alias("first"))
-    chosen = firsts.select(F.col("first.id").alias("_id"), F.col("first.digest").alias("_chosen"))
-    kept = docs.withColumn("_digest", F.xxhash64(text)).join(
-        chosen, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_chosen")), "left_semi")
-    return kept.dropDuplicates([doc_id, "_digest"]).drop("_digest")
+    chosen = firsts.select(F.col("first.id").alias("chosen_id"), F.col("first.digest").alias("chosen_digest"))
+    # The row travels as one column, so that none of its names can clash.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"))
+    kept = whole.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("digest") == F.col("chosen_digest")), "left_semi")
+    return kept.dropDuplicates(["id", "digest"]).select("row.*")

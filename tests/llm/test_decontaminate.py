@@ -64,10 +64,10 @@ def test_planted_passages(spark):
     odd = [(50, None), (51, ""), (52, "short"), (None, items[1][1]), items[2]]
     benchmark = spark.createDataFrame(items + odd, "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.edits for r in D.benchmark_leaks(docs, benchmark).collect()}
-    assert set(got) == want | {(None, 4)}
+    assert set(got) == want | {(None, 4), (902, 52)}
     clean = D.keep_clean_documents(docs, benchmark)
     assert clean.columns == docs.columns
-    assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows if r[0] is not None} - {d for d, _ in want}
+    assert {r.doc_id for r in clean.collect()} == {r[0] for r in rows if r[0] is not None} - {d for d, _ in want} - {902}
 
 
 def passage_edits(item, text):
@@ -121,3 +121,23 @@ def test_small_blocks_and_empty_tables(spark, monkeypatch):
     assert D.benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert D.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
     assert D.keep_clean_documents(docs, benchmark.limit(0)).count() == 7
+
+
+def test_short_items_are_found_exactly():
+    passages = D.Passages([(1, " What  is 2+2? "), (2, "naïve"), (3, "what is"), (4, " ")])
+    texts = ["So:\nWHAT is\n2+2? Four.", "Naïve", "naïvely", None, "", "somewhat is 2+2?", "a what is"]
+    assert sorted(passages.found(pa.array(texts))) == [(0, 1, 0), (0, 3, 0), (1, 2, 0), (6, 3, 0)]
+
+
+def test_long_runs_of_one_character_stay_within_memory(monkeypatch):
+    rng = np.random.default_rng(6)
+    quote = prose(rng, 20)
+    item = f"{prose(rng, 10)} {'.' * 120} {quote} {'.' * 120} {prose(rng, 10)}"
+    text = f"{'.' * 70} {'-' * 40_000} {prose(rng, 3000)} {quote} {prose(rng, 3000)}"
+    passages, sizes = D.Passages([(1, item)]), []
+    real = D.Passages.candidates
+    monkeypatch.setattr(D.Passages, "candidates", lambda self, at, entry, *rest: sizes.append(self.count[entry].sum()) or real(self, at, entry, *rest))
+    assert list(passages.found(pa.array([text]))) == [(0, 1, 0)]
+    # Made up for the test: so many dots hold the dotted lines of the item everywhere.
+    assert list(passages.found(pa.array(["." * 100_000]))) == [(0, 1, 0)]
+    assert max(sizes) < 2 * D._HITS_AT_ONCE and len(sizes) > 20

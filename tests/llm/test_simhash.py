@@ -105,3 +105,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_copy_groups(docs).count() == 0
     assert simhash.keep_one_of_each_group(docs).count() == 0
+
+
+def test_column_names_cannot_clash(spark):
+    names = "doc_id text _id _chosen _digest id digest print row root chosen_id chosen_digest".split()
+    docs = spark.createDataFrame([(k, "one text" if k < 3 else "something else here", *"abcdefghij") for k in range(5)], names)
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == names
+    assert sorted(map(tuple, kept.collect())) == [(0, "one text", *"abcdefghij"), (3, "something else here", *"abcdefghij")]
