@@ -10,7 +10,7 @@ The cache is a Parquet folder with ``content``, ``tokenizer`` and ``n_tokens``.
 Runs that append at the same time may store a count twice; it is read once.
 
 Null texts count as empty ones: no bytes and no tokens. Repeated rows are all
-returned.
+returned. A very long text is held whole by one task.
 """
 
 from __future__ import annotations
@@ -76,7 +76,6 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, doc_id: str = "doc_i
     version = hashlib.sha256(model).hexdigest()
     sent = docs.sparkSession.sparkContext.broadcast(model)
     content = F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("content")
-    missing = docs.select(content, F.col(text).alias("text")).join(_stored(docs, cache, version), "content", "left_anti")
 
     def count(batches):
         counter, seen, unpack = piece_counter(sent.value), set(), zstandard.ZstdDecompressor().decompress
@@ -88,8 +87,10 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, doc_id: str = "doc_i
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([digests[i] for i in new], pa.binary()), pa.array(totals, pa.int64())], ["content", "n_tokens"])
 
-    distinct = missing.mapInArrow(_distinct_within_task, "content binary, packed binary").repartition("content")
-    counted = distinct.mapInArrow(count, "content binary, n_tokens long")
+    # Texts move once: their repeats meet in the tasks that also compare them with the cache and count.
+    texts = docs.select(content, F.col(text).alias("text")).mapInArrow(_distinct_within_task, "content binary, packed binary")
+    missing = texts.repartition("content").join(_stored(docs, cache, version), "content", "left_anti")
+    counted = missing.mapInArrow(count, "content binary, n_tokens long")
     counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
     sizes = docs.select(F.col(doc_id), content, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
     return sizes.join(_stored(docs, cache, version), "content").select(doc_id, "n_bytes", "n_tokens")
