@@ -458,6 +458,16 @@ def streaming_tape_ticks(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("symbol", "time", "vwap", "qty", "trades")
 
 
+def streaming_tick_intervals(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.streaming.jobs import IntervalTables, stream_tick_intervals
+    from fillmark.streaming.sources import read_table_stream
+
+    base, ckpt = _stream_dirs(spark, "streaming_tick_intervals")
+    tables = IntervalTables(spark, base)
+    stream_tick_intervals(read_table_stream(spark, root, "tape"), tables, ckpt)
+    return tables.intervals.read().select("symbol", "day", "time", "vwap", "next_time")
+
+
 def streaming_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     from fillmark.plans.loads import raw_tape_table
     from fillmark.streaming.jobs import stream_page_ingest

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from fillmark.functions.pricing import ratio
 from fillmark.functions.time import MS_PER_DAY, ms_day, ntz_epoch_ms
+from fillmark.operators.intervals import validity_intervals
 from fillmark.plans.fills import first_arrivals
 from fillmark.plans.inputs import FILL_KEY, PAIR_SPELLINGS, SYMBOL, TOLERANCE_MS, market_ticks
 from fillmark.plans.loads import KEYED_FILLS, RAW_TAPE, ingest_pages, merge_trades, upsert_fills
@@ -68,6 +69,43 @@ def ticks_table(spark: SparkSession, location: str) -> PartitionedTable:
     return PartitionedTable(spark, location, TICKS, ["symbol", "day"])
 
 
+INTERVALS = T.StructType([
+    T.StructField("time", T.LongType()), T.StructField("vwap", T.DoubleType()), T.StructField("next_time", T.LongType()),
+    T.StructField("symbol", T.StringType()), T.StructField("day", T.DateType()),
+])
+
+
+class IntervalTables:
+    """The landed ``tape``, and the ``intervals`` during which its ticks are current."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.tape = PartitionedTable(spark, f"{location}/tape", RAW_TAPE, ["symbol", "day"])
+        self.intervals = PartitionedTable(spark, f"{location}/intervals", INTERVALS, ["symbol", "day"])
+
+
+def stream_tick_intervals(tape_stream: DataFrame, tables: IntervalTables, checkpoint: str) -> None:
+    """Keep tick validity intervals right while trades stream in, late and repeated ones included.
+
+    A late trade changes its own instant and the interval before it, both on its market's
+    day. So each batch lands its trades, then works out anew the days it touched. The
+    landed tape is the only state: none grows in memory, and a batch that runs again
+    after a stop writes the same.
+    """
+    def write(batch: DataFrame, _: int) -> None:
+        trades = batch.withColumn("day", ms_day("time")).persist()
+        touched = [r.asDict() for r in trades.select("symbol", "day").distinct().collect()]
+        if touched:
+            merge_trades(tables.tape, batch)
+            tape = tables.tape.read_partitions("day", {t["day"] for t in touched})
+            tape = tape.where(F.col("symbol").isin([t["symbol"] for t in touched])).join(
+                trades.select("symbol", "day"), ["symbol", "day"], "left_semi")
+            intervals = validity_intervals(market_ticks(tape, None))
+            tables.intervals.replace_partitions(tables.intervals.stage(intervals, "tick_intervals"), touched)
+        trades.unpersist()
+
+    run_to_end(tape_stream.writeStream.foreachBatch(write), checkpoint)
+
+
 def stream_page_ingest(spark: SparkSession, pages_stream: DataFrame, table: PartitionedTable, quarantine: str,
                        checkpoint: str) -> None:
     """Parse pages as they arrive; failed pages go to quarantine, trades land once in the raw tape."""

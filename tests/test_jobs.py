@@ -142,6 +142,17 @@ def test_fill_jdbc_round_trip(spark):
     assert read_jdbc(spark, url, "FILLS_T").count() == 4
 
 
+def test_fill_jdbc_read_in_ranges(spark):
+    numbers = [None, None, *range(40), *[7] * 60]
+    fills = make_fills(spark, [fill_row(f"j{i}", DAY0_MS + i, "WETH", 1, "USDC", 2400, block_number=n) for i, n in enumerate(numbers)])
+    url = "jdbc:derby:memory:fillmark_test_ranges;create=true"
+    append_jdbc(fills, url, "FILLS_R")
+    back = read_jdbc(spark, url, "FILLS_R", rows_per_task=10)
+    assert _sorted(back.select("order_uid")) == _sorted(fills.select("order_uid"))
+    per_task = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 4 and sorted(per_task)[-2] <= 20  # one number alone has 61 rows
+
+
 def test_daily_summary_store_replaces_days(spark, golden, scratch_dir):
     fills, tape = golden
     table = daily.daily_summary_table(spark, os.path.join(scratch_dir, "daily"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fillmark.plans import fills as fill_plans
 from fillmark.plans import nearest
 from fillmark.plans.loads import merge_trades, upsert_fills
-from fillmark.plans.tape import tape_vwap_ticks
+from fillmark.plans.tape import tape_vwap_ticks, tick_validity_intervals
 from fillmark.session import shared_dir
 from fillmark.sinks.tables import PartitionedTable
 from fillmark.sources import tables as T
@@ -88,3 +88,22 @@ def test_late_trade_changes_a_match_and_only_touched_days_are_read(spark, scratc
     assert days_read == {"2024-10-13", "2024-10-14", "2024-10-15"}
     staging = os.path.join(shared_dir(spark).removeprefix("file:"), "tape_merge")
     assert os.listdir(staging) == [], "staged rows are deleted once they are stored"
+
+
+def test_tick_intervals_in_any_order(spark, data_dir, scratch_dir):
+    tape = T.read_tape(spark, os.path.join(data_dir, "sf0.001"))
+    tables, want = jobs.IntervalTables(spark, f"{scratch_dir}/tables"), tick_validity_intervals(tape)
+    # Three files in an order that has nothing to do with time, the second delivered twice; the stream stops after each.
+    parts = tape.withColumn("part", F.pmod(F.xxhash64("symbol", "id"), F.lit(3))).persist()
+    for run, part in enumerate([0, 1, 1, 2]):
+        parts.where(F.col("part") == part).drop("part").write.mode("append").parquet(f"{scratch_dir}/tape")
+        stream = spark.readStream.schema(tape.schema).parquet(f"{scratch_dir}/tape")
+        jobs.stream_tick_intervals(stream, tables, f"{scratch_dir}/checkpoint")
+        if run == 1:
+            so_far = tick_validity_intervals(parts.where("part < 2").drop("part"))
+            assert _rows(tables.intervals.read().select(*want.columns)) == _rows(so_far)
+    assert _rows(tables.intervals.read().select(*want.columns)) == _rows(want)
+
+
+def _rows(df):
+    return sorted((r.symbol, r.time, r.day, r.next_time, None if r.vwap is None else round(r.vwap, 9)) for r in df.collect())
