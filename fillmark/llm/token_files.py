@@ -17,7 +17,8 @@ a repeated or lost task leaves no half-written part. The folder must be one that
 all executors reach: a ``file:`` path on a shared disk.
 
 Null texts are written like empty ones (the end id alone). Documents without an
-id come first and are read back without one. Repeated ids keep all their rows.
+id come first and are read back without one. Repeated ids keep all their rows, in the
+order of their texts. A very long text is held whole by one task.
 """
 
 from __future__ import annotations
@@ -36,18 +37,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillmark.functions.shipping import ship_by_value
-from fillmark.llm.pieces import PieceEncoder
+from fillmark.llm.pieces import HashedPieces
+from fillmark.llm.textblocks import text_blocks
 
 ship_by_value(__name__)
 
 _NO_ID = np.iinfo(np.int64).min
-_ENCODED_AT_ONCE = 500  # documents
-#: Text that byte-level pre-tokenisation cannot cut at each blank, and special strings.
-_WHOLE = r"\s\s|<\|"
 
 
-def piece_encoder(tokenizer: tokenizers.Tokenizer, kind: str) -> PieceEncoder:
-    """Gives the ids of each piece of a text as bytes, in integers of the numpy type ``kind``.
+def piece_encoder(tokenizer: tokenizers.Tokenizer, kind: str) -> HashedPieces:
+    """Gives the ids of texts in integers of the numpy type ``kind``.
 
     A call of the library costs more than encoding a word, so new words go to it as one text. A
     byte-level token stands for as many bytes as it has characters, which tells where each word's ids end.
@@ -69,7 +68,7 @@ def piece_encoder(tokenizer: tokenizers.Tokenizer, kind: str) -> PieceEncoder:
         found.update(zip(others, (x.tobytes() for x in encode(others)), strict=True))
         return [found[p] for p in pieces]
 
-    return PieceEncoder(encode_all, " ", _WHOLE)
+    return HashedPieces(encode_all, kind)
 
 
 def local_path(folder: str) -> str:
@@ -92,7 +91,9 @@ def write_token_files(docs: DataFrame, source: str, folder: str, end_id: int, pa
     size = tokenizers.Tokenizer.from_str(source).get_vocab_size()
     kind = "<u2" if max(size, end_id + 1) <= 1 << 16 else "<u4"
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = rows.repartitionByRange(parts, F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first())
+    rows = rows.repartitionByRange(parts, F.col("id").asc_nulls_first())
+    # Rows that share an id lie in the order of their texts, however often a task is repeated.
+    rows = rows.sortWithinPartitions(F.col("id").asc_nulls_first(), "text")
 
     def write(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -100,20 +101,19 @@ def write_token_files(docs: DataFrame, source: str, folder: str, end_id: int, pa
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encoder = piece_encoder(tokenizer, kind)
-        end, width = np.array([end_id], kind).tobytes(), int(kind[-1])
         part = TaskContext.get().partitionId()
         name, own = f"{part:06d}", f"{part:06d}-{uuid.uuid4().hex}"
         place, count = 0, 0
         files = [open(os.path.join(path, f"{own}.{x}"), "wb") for x in ("tokens", "offsets", "documents")]
         for batch in batches:
-            for first in range(0, len(batch), _ENCODED_AT_ONCE):
-                some = batch.slice(first, _ENCODED_AT_ONCE)
-                encoded = [b"".join(pieces) + end for pieces in encoder(some.column(1).to_pylist())]
-                starts = place + np.cumsum([0, *(len(x) // width for x in encoded)])
-                files[0].writelines(encoded)
+            for first, after, block in text_blocks(batch.column(1)):
+                ids, lengths = encoder(block)
+                ends = np.cumsum(lengths)
+                files[0].write(np.insert(ids, ends, end_id).tobytes())
+                starts = place + np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
                 files[1].write(starts[:-1].astype("<i8").tobytes())
-                files[2].write(some.column(0).fill_null(_NO_ID).to_numpy().astype("<i8").tobytes())
-                place, count = int(starts[-1]), count + len(some)
+                files[2].write(batch.column(0).slice(first, after - first).fill_null(_NO_ID).to_numpy().astype("<i8").tobytes())
+                place, count = int(starts[-1]), count + len(lengths)
         files[1].write(np.array([place], "<i8").tobytes())
         for file in files:
             file.close()
