@@ -128,6 +128,12 @@ def volume_matched_baseline(spark: SparkSession, root: str) -> DataFrame:
     return baseline(*_ft(spark, root), T.read_markets(spark, root))
 
 
+def order_vwap_slippage(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.volume import order_vwap_slippage as slippage
+
+    return slippage(*_ft(spark, root), T.read_markets(spark, root))
+
+
 def routed_baselines(spark: SparkSession, root: str) -> DataFrame:
     from fillmark.plans.routes import routed_baselines as baselines
 
@@ -152,6 +158,10 @@ def history_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return history.history_duplicate_rows(T.read_price_improvements(spark, root))
 
 
+def stored_result_audit(spark: SparkSession, root: str) -> DataFrame:
+    return history.stored_result_audit(*_ft(spark, root), T.read_price_improvements(spark, root))
+
+
 # --- fills ------------------------------------------------------------------------------------------
 
 def late_fill_days(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillmark.functions.pricing import ratio
 from fillmark.operators.asof import asof_lookup
 from fillmark.operators.running import first_to_reach, running_totals
 from fillmark.plans.inputs import unique_fills, unique_trades
@@ -22,13 +23,50 @@ from fillmark.session import shared_dir
 AMOUNT = "decimal(36,18)"
 
 
-def fills_on_markets(fills: DataFrame, markets: DataFrame) -> DataFrame:
-    """Fills once per key whose tokens are a market's, with its ``symbol`` and the ``side``: buy or sell of its base token."""
-    f = unique_fills(fills, ["block_time", "sell_token_address", "buy_token_address", "units_sold", "units_bought"])
+def market_sides(markets: DataFrame) -> DataFrame:
+    """Both ways through each market: its ``symbol``, the tokens sold and bought, and the ``side``: buy or sell of its base token."""
     base, quote = F.col("base_token_address"), F.col("quote_token_address")
     ways = [F.struct(F.lit("buy").alias("side"), quote.alias("sell_token_address"), base.alias("buy_token_address")),
             F.struct(F.lit("sell").alias("side"), base.alias("sell_token_address"), quote.alias("buy_token_address"))]
-    return f.join(markets.select("symbol", F.inline(F.array(*ways))), ["sell_token_address", "buy_token_address"])
+    return markets.select("symbol", F.inline(F.array(*ways)))
+
+
+def fills_on_markets(fills: DataFrame, markets: DataFrame) -> DataFrame:
+    """Fills once per key whose tokens are a market's, with its ``symbol`` and the ``side``."""
+    f = unique_fills(fills, ["block_time", "sell_token_address", "buy_token_address", "units_sold", "units_bought"])
+    return f.join(market_sides(markets), ["sell_token_address", "buy_token_address"])
+
+
+def order_vwap_slippage(fills: DataFrame, tape: DataFrame, markets: DataFrame) -> DataFrame:
+    """For orders filled in parts, their average price against the market's over the time they took.
+
+    Orders count if all their fills trade the same two tokens of a market, with amounts above zero.
+    What a market traded over any span is the difference of two running totals.
+    """
+    f = unique_fills(fills, ["block_time", "sell_token_address", "buy_token_address", "units_sold", "units_bought"])
+    sound = F.coalesce((F.col("units_sold") > 0) & (F.col("units_bought") > 0), F.lit(False))
+    ends = ["sell_token_address", "buy_token_address"]
+    orders = f.groupBy("order_uid").agg(
+        F.count("*").alias("fills"), F.min("cow_ts").alias("first_ts"), F.max("cow_ts").alias("last_ts"), F.bool_and(sound).alias("sound"),
+        F.sum("units_sold").cast("double").alias("sold"), F.sum("units_bought").cast("double").alias("bought"),
+        *[F.min(c).alias(c) for c in ends], *[F.max(c).alias(f"last_{c}") for c in ends])
+    orders = orders.where("fills > 1 AND sound").where(" AND ".join(f"{c} = last_{c}" for c in ends)).join(market_sides(markets), ends)
+    trades = unique_trades(tape.select("symbol", "id", "time", "qty", "quoteQty")).withColumn("one", F.lit(1).cast("long"))
+    totals = ["total_qty", "total_quoteQty", "total_one"]
+    at_once = running_totals(trades, ["qty", "quoteQty", "one"], by=["symbol"]).groupBy("symbol", "time").agg(*[F.max(t).alias(t) for t in totals])
+    edge = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
+    edges = orders.select("order_uid", "symbol", F.inline(F.array(edge(F.col("first_ts") - 1, -1), edge(F.col("last_ts"), 1))))
+    found = asof_lookup(edges, at_once, probe_time="at", by=["symbol"], value_cols=totals)
+    # Eight places are kept: the sums are exact.
+    spans = found.groupBy("order_uid").agg(*[
+        F.sum(F.coalesce(F.col(f"match.{t}").cast("decimal(28,8)"), F.lit(0)) * F.col("sign").cast("decimal(1,0)")).alias(t) for t in totals])
+    buys = F.col("side") == "buy"
+    quote, base = F.when(buys, F.col("sold")).otherwise(F.col("bought")), F.when(buys, F.col("bought")).otherwise(F.col("sold"))
+    priced = orders.join(spans, "order_uid").select(
+        "order_uid", "symbol", "side", "fills", "first_ts", "last_ts", F.col("total_one").cast("long").alias("trades"),
+        (quote / base).alias("exec_price"), ratio("total_quoteQty", "total_qty").alias("market_vwap"))
+    gain = F.col("market_vwap") - F.col("exec_price")
+    return priced.withColumn("price_improvement", F.when(F.col("side") == "buy", gain).otherwise(-gain))
 
 
 def volume_matched_baseline(fills: DataFrame, tape: DataFrame, markets: DataFrame) -> DataFrame:

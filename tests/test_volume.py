@@ -12,7 +12,7 @@ import pytest
 
 from fillmark.functions.time import ntz_epoch_ms
 from fillmark.operators.running import running_totals
-from fillmark.plans.volume import volume_matched_baseline
+from fillmark.plans.volume import order_vwap_slippage, volume_matched_baseline
 from fillmark.schemas import MARKETS
 from fillmark.sources import tables as T
 from tests.conftest import DAY0_MS, fill_row, make_fills, make_tape, tape_rows
@@ -97,3 +97,35 @@ def test_running_totals(spark):
         for _, i, _, qty in sorted((r for r in rows if r[0] == s), key=lambda r: (r[2], r[1])):
             total += qty
             assert got[s, i] == total
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_order_slippage(spark, data_dir, size):
+    root = os.path.join(data_dir, size)
+    if not os.path.exists(root):
+        pytest.skip(f"no tables in {root}")
+    fills, tape, markets = T.read_fills(spark, root), T.read_tape(spark, root), T.read_markets(spark, root)
+    orders, want = defaultdict(dict), {}
+    for f in fills.withColumn("cow_ts", ntz_epoch_ms("block_time")).orderBy("fetched_at").collect():
+        orders[f.order_uid][f.tx_hash] = f
+    trades = {(t.symbol, t.id): t for t in tape.collect()}.values()
+    listed = {(m.base_token_address, m.quote_token_address): m.symbol for m in markets.collect()}
+    for uid, parts in orders.items():
+        parts = list(parts.values())
+        ways = {(f.buy_token_address, f.sell_token_address) for f in parts}
+        if len(parts) < 2 or len(ways) > 1 or not all(f.units_sold and f.units_bought and min(f.units_sold, f.units_bought) > 0 for f in parts):
+            continue
+        (way,) = ways
+        symbol, buys = listed.get(way) or listed.get(way[::-1]), way in listed
+        if symbol:
+            first, last = min(f.cow_ts for f in parts), max(f.cow_ts for f in parts)
+            own = [t for t in trades if t.symbol == symbol and first <= t.time <= last]
+            sold, bought, qty = sum(f.units_sold for f in parts), sum(f.units_bought for f in parts), sum(t.qty for t in own)
+            price, vwap = float(sold / bought if buys else bought / sold), float(sum(t.quoteQty for t in own) / qty) if qty else None
+            gain = None if vwap is None else vwap - price if buys else price - vwap
+            want[uid] = (symbol, "buy" if buys else "sell", len(parts), first, last, len(own), price, vwap, gain)
+    got = {r.order_uid: tuple(r)[1:] for r in order_vwap_slippage(fills, tape, markets).collect()}
+    assert want and got.keys() == want.keys()
+    for uid, row in want.items():
+        assert got[uid][:6] == row[:6], uid
+        assert all(a == b or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7) for a, b in zip(got[uid][6:], row[6:])), (got[uid], row)
