@@ -198,6 +198,12 @@ def pair_spelling_audit(spark: SparkSession, root: str) -> DataFrame:
     return fill_plans.pair_spelling_audit(T.read_fills(spark, root))
 
 
+def token_prices_from_fills(spark: SparkSession, root: str) -> DataFrame:
+    from fillmark.plans.token_prices import token_prices
+
+    return token_prices(T.read_fills(spark, root))
+
+
 def daily_pair_volume(spark: SparkSession, root: str) -> DataFrame:
     return fill_plans.daily_pair_volume(T.read_fills(spark, root))
 
