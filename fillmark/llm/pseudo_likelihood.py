@@ -6,21 +6,24 @@ fluent text scores high per word, word salad and debris low.
 
 Words are hashed to :data:`TOKENS` tokens, so any word of any language has one. A
 word's probability is a product of the network's decisions, as in a hierarchical softmax:
-first among classes of equal total frequency, then down a binary tree over the tokens of
-the class. Every decision depends on the context; untrained, they give the words'
-shares of the corpus. Counts are taken over all documents.
+first among classes of equal total frequency, then among equal groups of the class, then
+down a binary tree over the tokens of the group. Every decision depends on the context;
+untrained, they give the words' shares of the corpus. Counts are taken over all documents.
 
-The network learns from every word of every document, in rounds. In a round each task
-starts from the same weights and runs through its own documents; then each row of
-weights becomes the mean of the tasks' rows, by how often they used it.
+Texts are read once, by :func:`encode_words`; counting, learning and scoring use the tokens,
+at two bytes a word. The network learns from every word of every document, in rounds. In a
+round each task starts from the same weights and runs through its own documents; then each row
+of weights becomes the mean of the tasks' rows, by how often they used it.
 
 Null and empty texts have no words, a score of zero and no mean. Repeated rows score
-alike. An empty corpus gives an untrained model and an empty result.
+alike. A very long text is learned and scored in slices, each with its neighbours in view.
+An empty corpus gives an untrained model and an empty result.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,49 +33,71 @@ from pyspark.sql import types as T
 
 from fillmark.functions.shipping import ship_by_value
 from fillmark.llm.mapping import add_text_columns
-from fillmark.llm.textblocks import TextBlock, text_blocks
+from fillmark.llm.textblocks import text_blocks
 
 ship_by_value(__name__)
 
 TOKENS = 1 << 16
+#: Classes, and groups in each class.
 CLASSES = 64
-HIDDEN = 16
+#: Columns of the weights; the last one is the bias.
+WIDTH = 16
 #: Places of the context, seen from the hidden word.
 CONTEXT = [-2, -1, 1, 2]
 ROUNDS = 2
 
-_INPUTS = 1 << 12  # the network's view of a context word is coarser
-_EDGE = _INPUTS  # beyond the text's beginning or end
-_SCORED_AT_ONCE = 1 << 15
-#: First rows of the classes and of the tree nodes among the network's weights, after those of the context words.
-_CLASS_ROWS = len(CONTEXT) * (_INPUTS + 1)
-_NODE_ROWS = _CLASS_ROWS + CLASSES
+_INPUTS = (TOKENS >> 4) + 1  # the network's view of a context word is coarser; the last input is a text's edge
+#: First rows of the classes, the groups and the tree nodes among the weights, after those of the context words.
+_CLASS_ROWS = len(CONTEXT) * _INPUTS
+_GROUP_ROWS = _CLASS_ROWS + CLASSES
+_NODE_ROWS = _GROUP_ROWS + CLASSES * CLASSES
 #: A row of weights used less often than this in a batch moves by its share of so many uses.
 _FULL_STEP_USES = 20
+_SCORED_AT_ONCE = 1 << 13
 
+ENCODED = T.StructType([T.StructField("tokens", T.BinaryType())])
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
                        T.StructField("mean_log_likelihood", T.DoubleType())])
 
 
-def tokens(block: TextBlock) -> np.ndarray:
-    """The token of each word of a block."""
-    return (block.word_hashes >> np.uint64(48)).astype(np.int64)
+def encode_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document its id and ``tokens``: the tokens of its words, as 16-bit integers."""
+    def encode(column: pa.Array) -> list:
+        return [[found.tobytes() for _, _, block in text_blocks(column)
+                 for found in np.split((block.word_hashes >> np.uint64(48)).astype(np.uint16), block.first_words[1:-1])]]
 
+    return add_text_columns(docs.select(doc_id, text), text, ENCODED, lambda: encode)
 
-def contexts(block: TextBlock, found: np.ndarray) -> np.ndarray:
-    """Per word the network's inputs: its neighbours in the same text, or the edge."""
-    text, place = block.text_of_word, np.arange(len(found))
-    columns = []
-    for shift in CONTEXT:
-        at = np.clip(place + shift, 0, max(0, len(found) - 1))
-        inside = (place + shift == at) & (text[at] == text)
-        columns.append(np.where(inside, found[at] >> 4, _EDGE))
-    return np.stack(columns, axis=1)
+
+@dataclass
+class Words:
+    """The words of some texts: their tokens, with two edge tokens between texts, and each word's place there."""
+
+    line: np.ndarray
+    place: np.ndarray
+    per_text: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> Words:
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 2
+        found = np.frombuffer(data, np.uint16)[ends[0] : ends[-1]] if data is not None and data.size else np.zeros(0, np.uint16)
+        place = np.arange(len(found)) + 2 * np.repeat(np.arange(1, len(column) + 1), np.diff(ends))
+        line = np.full(len(found) + 2 * len(column) + 2, TOKENS, np.int64)
+        line[place] = found
+        return cls(line, place, np.diff(ends))
+
+    def slices(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some words at a time: the network's inputs, which are their neighbours, and their tokens."""
+        for i in range(0, len(self.place), size):
+            place = self.place[i : i + size]
+            yield np.stack([(self.line[place + shift] >> 4) + k * _INPUTS for k, shift in enumerate(CONTEXT)]), self.line[place]
 
 
 @dataclass
 class TokenTrees:
-    """The way to each token down the tree of its class: weight rows of the nodes, and whether it goes left there."""
+    """The way to each token down the tree of its group: weight rows of the nodes, and whether it goes left there."""
 
     first: np.ndarray
     length: np.ndarray
@@ -87,76 +112,96 @@ class TokenTrees:
         return word, self.node.take(at), self.left.take(at)
 
 
+def _softmax(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Probabilities of the branches (rows) for each word (columns)."""
+    odds = weights @ hidden.T
+    odds -= odds.max(axis=0)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=0)
+    return odds
+
+
 @dataclass
 class MaskedModel:
-    """Class of each token, the trees of the classes, and the network's weights.
+    """Class and group of each token, the trees of the groups, and the network's weights.
 
-    The weights have a row for each context word at each place, each class and each tree node;
-    the last column is the bias.
+    The weights have a row for each context word at each place, each class, each group and each tree node.
+    ``uses`` counts how many words each row has learned from.
     """
 
     token_class: np.ndarray
+    token_group: np.ndarray
     trees: TokenTrees
-    weights: dict[str, np.ndarray]
+    weights: np.ndarray
+    uses: np.ndarray
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        rows = self.weights["rows"]
-        hidden = np.tanh(sum(rows.take(context[:, k] + k * (_INPUTS + 1), axis=0) for k in range(len(CONTEXT))))
-        hidden[:, HIDDEN] = 1  # meets the bias
+        hidden = np.tanh(sum(self.weights.take(rows, axis=0) for rows in context))
+        hidden[:, -1] = 1  # meets the bias
         return hidden
 
-    def class_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        odds = hidden @ self.weights["rows"][_CLASS_ROWS:_NODE_ROWS].T
-        odds -= odds.max(axis=1, keepdims=True)
-        np.exp(odds, out=odds)
-        odds /= odds.sum(axis=1, keepdims=True)
-        return odds
+    def choices(self, found: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The decisions for a class and for a group: (weight rows of the branches, numbers of the words, their branches)."""
+        classes = self.token_class[found]
+        yield slice(_CLASS_ROWS, _GROUP_ROWS), np.arange(len(found)), classes
+        by_class = np.argsort(classes, kind="stable")
+        edges = np.searchsorted(classes[by_class], np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(edges)):
+            words = by_class[edges[c] : edges[c + 1]]
+            first = _GROUP_ROWS + c * CLASSES
+            yield slice(first, first + CLASSES), words, self.token_group[found[words]]
 
     def log_probabilities(self, context: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Of each word given its neighbours."""
-        parts = [np.zeros(0)]
-        for i in range(0, len(found), _SCORED_AT_ONCE):
-            some = found[i : i + _SCORED_AT_ONCE]
-            hidden = self.hidden(context[i : i + _SCORED_AT_ONCE])
-            own = self.class_probabilities(hidden)[np.arange(len(some)), self.token_class[some]]
-            word, node, left = self.trees.steps(some)
-            score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights["rows"].take(node, axis=0))
-            lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
-            parts.append(np.log(np.maximum(own, 1e-30)) - np.bincount(word, weights=lost, minlength=len(some)))
-        return np.concatenate(parts)
-
-    def learn(self, context: np.ndarray, found: np.ndarray, rate: float) -> np.ndarray:
-        """One step of gradient ascent on the log-probabilities of some words; returns the rows used, with repeats."""
-        rows, hidden = self.weights["rows"], self.hidden(context)
-        classes = rows[_CLASS_ROWS:_NODE_ROWS]
-        error = -self.class_probabilities(hidden)
-        error[np.arange(len(found)), self.token_class[found]] += 1
+        hidden, total = self.hidden(context), np.zeros(len(found))
+        for rows, words, branch in self.choices(found):
+            chances = _softmax(self.weights[rows], hidden.take(words, axis=0))
+            total[words] += np.log(np.maximum(chances[branch, np.arange(len(words))], 1e-30))
+        word, node, left = self.trees.steps(found)
+        score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights.take(node, axis=0))
+        lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
+        return total - np.bincount(word, weights=lost, minlength=len(found))
+
+    def learn(self, context: np.ndarray, found: np.ndarray, rate: float) -> None:
+        """One step of gradient ascent on the log-probabilities of some words."""
+        hidden = self.hidden(context)
+        back = np.zeros_like(hidden)
+        for rows, words, branch in self.choices(found):
+            weights, seen = self.weights[rows], hidden.take(words, axis=0)
+            error = -_softmax(weights, seen)
+            error[branch, np.arange(len(words))] += 1
+            back[words] += error.T @ weights
+            weights += rate / max(len(words), _FULL_STEP_USES) * (error @ seen)
+            self.uses[rows] += len(words)
         word, node, left = self.trees.steps(found)
-        weights, seen = rows.take(node, axis=0), hidden.take(word, axis=0)
+        weights, seen = self.weights.take(node, axis=0), hidden.take(word, axis=0)
         missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
-        back = error @ classes
-        if len(word):
-            begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            back[word[begins]] += np.add.reduceat(weights * missed[:, None], begins, axis=0)
+        missed = missed[:, None]
+        _add_rows(back, word, weights * missed)
         back *= 1 - hidden**2
-        classes += rate / len(found) * (error.T @ hidden)
-        used = np.concatenate([*(context[:, k] + k * (_INPUTS + 1) for k in range(len(CONTEXT))), node])
-        moves = np.concatenate([back] * len(CONTEXT) + [seen * missed[:, None]])
         # A row moves with the words that use it: by the sum of a few steps, by the mean of many.
-        uses = np.bincount(used, minlength=len(rows))
-        moves *= (rate / np.maximum(uses.take(used), _FULL_STEP_USES))[:, None]
-        np.add.at(rows.reshape(-1), (used[:, None] * (HIDDEN + 1) + np.arange(HIDDEN + 1)).ravel(), moves.ravel())
-        return used
+        uses = np.bincount(np.concatenate([*context, node]), minlength=len(self.weights))
+        self.uses += uses
+        step = (rate / np.maximum(uses, _FULL_STEP_USES)).astype(np.float32)
+        for rows in context:
+            _add_rows(self.weights, rows, back * step.take(rows)[:, None])
+        seen *= missed * step.take(node)[:, None]
+        _add_rows(self.weights, node, seen)
 
 
-def token_trees(order: np.ndarray, mass: np.ndarray, classes: np.ndarray) -> tuple[TokenTrees, np.ndarray]:
-    """Trees that halve the frequency of each class's tokens again and again, and the log odds of left at each node.
+def _add_rows(total: np.ndarray, rows: np.ndarray, added: np.ndarray) -> None:
+    """Add each row of ``added`` to its row of ``total``; rows may repeat."""
+    np.add.at(total.reshape(-1), (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel(), added.ravel())
 
-    ``order`` has the tokens by class, ``mass`` and ``classes`` their frequencies and classes in that order.
+
+def token_trees(order: np.ndarray, mass: np.ndarray, groups: np.ndarray) -> tuple[TokenTrees, np.ndarray]:
+    """Trees that halve the frequency of each group's tokens again and again, and the log odds of left at each node.
+
+    ``order`` has the tokens by group, ``mass`` and ``groups`` their frequencies and groups in that order.
     """
     before = np.concatenate([[0], np.cumsum(mass)])
     token = np.arange(len(order))
-    low, high = np.searchsorted(classes, classes), np.searchsorted(classes, classes, side="right")
+    low, high = np.searchsorted(groups, groups), np.searchsorted(groups, groups, side="right")
     odds, steps = np.zeros(len(order)), []
     while len(token):
         going = high - low > 1
@@ -173,88 +218,78 @@ def token_trees(order: np.ndarray, mass: np.ndarray, classes: np.ndarray) -> tup
     return TokenTrees(np.cumsum(length) - length, length, node[by_token] + _NODE_ROWS, left[by_token]), odds
 
 
+def _log_shares(mass: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(mass, 1e-9) / np.maximum(mass.sum(axis=-1, keepdims=True), 1e-9))
+
+
 def model_from_counts(counts: np.ndarray, seed: int = 1) -> MaskedModel:
-    """Classes of equal total frequency, in order of frequency, and an untrained network."""
+    """Classes and groups of equal total frequency, in order of frequency, and an untrained network."""
     smoothed = counts + 0.5
     order = np.argsort(-smoothed, kind="stable")
-    mass = np.cumsum(smoothed[order]) / smoothed.sum()
-    token_class = np.zeros(TOKENS, np.int64)
-    token_class[order] = np.minimum((mass * CLASSES).astype(np.int64), CLASSES - 1)
-    in_class = np.bincount(token_class, weights=smoothed, minlength=CLASSES)
-    trees, odds = token_trees(order, smoothed[order], token_class[order])
-    rows = np.zeros((_NODE_ROWS + TOKENS, HIDDEN + 1), np.float32)
-    rows[:_NODE_ROWS, :HIDDEN] = 0.1 * np.random.default_rng(seed).standard_normal((_NODE_ROWS, HIDDEN))
-    rows[_CLASS_ROWS:_NODE_ROWS, HIDDEN] = np.log(np.maximum(in_class, 1e-9) / smoothed.sum())
-    rows[_NODE_ROWS:, HIDDEN] = odds
-    return MaskedModel(token_class, trees, {"rows": rows})
-
-
-def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each token occurs in all texts."""
+    branch = np.minimum(np.cumsum(smoothed[order]) / smoothed.sum() * CLASSES**2, CLASSES**2 - 1).astype(np.int64)
+    mass = np.bincount(branch, weights=smoothed[order], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+    trees, odds = token_trees(order, smoothed[order], branch)
+    group = np.zeros(TOKENS, np.int64)
+    group[order] = branch
+    weights = np.zeros((_NODE_ROWS + TOKENS, WIDTH), np.float32)
+    weights[:_NODE_ROWS] = 0.1 * np.random.default_rng(seed).standard_normal((_NODE_ROWS, WIDTH))
+    weights[_CLASS_ROWS:, -1] = np.concatenate([_log_shares(mass.sum(axis=1)), _log_shares(mass).ravel(), odds])
+    return MaskedModel(group // CLASSES, group % CLASSES, trees, weights, np.zeros(len(weights), np.int64))
+
+
+def count_words(words: DataFrame) -> np.ndarray:
+    """How often each token occurs in all encoded texts."""
     def count(batches):
-        total = np.zeros(TOKENS, np.int64)
+        total = np.zeros(TOKENS + 1, np.int64)
         for batch in batches:
-            for _, _, block in text_blocks(batch.column(0)):
-                total += np.bincount(tokens(block), minlength=TOKENS)
+            found = Words.of(batch.column(0))
+            total += np.bincount(found.line[found.place], minlength=TOKENS + 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
     sums = np.zeros(TOKENS)
-    for token, n in docs.select(text).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
+    for token, n in words.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
         sums[token] = n
     return sums
 
 
-def train(docs: DataFrame, text: str = "text", rate: float = 0.5, batch_size: int = 256) -> MaskedModel:
-    """Count all words, then train the network on all of them."""
-    model = model_from_counts(count_words(docs, text))
-    columns = [f"w{k}" for k in range(HIDDEN + 1)]
+def train(words: DataFrame, rate: float = 1.0, batch_size: int = 8192) -> MaskedModel:
+    """Count all words of the encoded documents, then train the network on all of them."""
+    model = model_from_counts(count_words(words))
+    columns = [f"w{k}" for k in range(WIDTH)]
 
     def learn(sent, step):
         def run(batches):
-            start = sent.value
-            own = MaskedModel(start.token_class, start.trees, {"rows": start.weights["rows"].copy()})
-            uses = np.zeros(len(own.weights["rows"]), np.int64)
+            own = replace(sent.value, weights=sent.value.weights.copy(), uses=np.zeros_like(sent.value.uses))
             for batch in batches:
-                for _, _, block in text_blocks(batch.column(0)):
-                    found = tokens(block)
-                    around = contexts(block, found)
-                    used = [own.learn(around[i : i + batch_size], found[i : i + batch_size], step)
-                            for i in range(0, len(found), batch_size)]
-                    if used:
-                        uses += np.bincount(np.concatenate(used), minlength=len(uses))
-                        uses[_CLASS_ROWS:_NODE_ROWS] += len(found)
-            row = np.flatnonzero(uses)
+                for context, found in Words.of(batch.column(0)).slices(batch_size):
+                    own.learn(context, found, step)
+            row = np.flatnonzero(own.uses)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(uses[row]), *(pa.array(w) for w in own.weights["rows"][row].T.copy())],
-                ["row", "uses", *columns])
+                [pa.array(row), pa.array(own.uses[row]), *(pa.array(w) for w in own.weights[row].T.copy())], ["row", "uses", *columns])
 
         return run
 
     schema = ", ".join(["row long", "uses long", *(f"{c} float" for c in columns)])
-    sums = [F.sum(F.col(c) * F.col("uses")) / F.sum("uses") for c in columns]
+    means = [(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).alias(c) for c in columns]
     for k in range(ROUNDS):
-        sent = docs.sparkSession.sparkContext.broadcast(model)
-        trained = docs.select(text).mapInArrow(learn(sent, rate / (k + 1)), schema)
-        means = trained.groupBy("row").agg(*(m.alias(c) for m, c in zip(sums, columns, strict=True))).toArrow()
-        rows = model.weights["rows"].copy()
-        rows[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], axis=1)
-        model = MaskedModel(model.token_class, model.trees, {"rows": rows})
+        sent = words.sparkSession.sparkContext.broadcast(model)
+        trained = words.select("tokens").mapInArrow(learn(sent, rate / (k + 1)), schema).groupBy("row").agg(*means).toArrow()
+        weights = model.weights.copy()
+        weights[trained["row"].to_numpy()] = np.stack([trained[c].to_numpy() for c in columns], axis=1)
+        model = replace(model, weights=weights)
     return model
 
 
-def score_documents(docs: DataFrame, model: MaskedModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its id, word count, and pseudo-log-likelihood in all and per word."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def score_documents(words: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per encoded document its id, word count, and pseudo-log-likelihood in all and per word."""
+    sent = words.sparkSession.sparkContext.broadcast(model)
 
     def score(column: pa.Array) -> list:
-        counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for _, _, block in text_blocks(column):
-            found = tokens(block)
-            each = sent.value.log_probabilities(contexts(block, found), found)
-            counts.append(block.words_per_text)
-            sums.append(np.bincount(block.text_of_word, weights=each, minlength=len(block)))
-        counts, sums = np.concatenate(counts), np.concatenate(sums)
+        found = Words.of(column)
+        each = np.concatenate([np.zeros(0), *(sent.value.log_probabilities(*some) for some in found.slices(_SCORED_AT_ONCE))])
+        counts = found.per_text
+        sums = np.bincount(np.repeat(np.arange(len(counts)), counts), weights=each, minlength=len(counts)).astype(float)  # integers where no text has words
         return [counts, sums, pa.array(sums / np.maximum(counts, 1), mask=counts == 0)]
 
-    return add_text_columns(docs.select(doc_id, text), text, RESULT, lambda: score)
+    return add_text_columns(words, "tokens", RESULT, lambda: score)

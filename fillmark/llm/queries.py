@@ -106,8 +106,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well a masked language model trained on the documents predicts each of them."""
-    docs = _read(spark, folder, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs))
+    # The texts are read once; counting, two rounds of learning and scoring use their tokens.
+    target = run_dir(spark, "pseudo_likelihood")
+    pseudo_likelihood.encode_words(_read(spark, folder, "documents")).write.parquet(target)
+    words = spark.read.parquet(target)
+    return pseudo_likelihood.score_documents(words, pseudo_likelihood.train(words))
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:

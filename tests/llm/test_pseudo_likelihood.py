@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 
 from fillmark.llm import pseudo_likelihood as P
-from fillmark.llm.textblocks import text_blocks
 
 
 def sentences(rng, n):
@@ -14,11 +13,16 @@ def sentences(rng, n):
     return " ".join(f"the {rng.choice(nouns)} {rng.choice(verbs)} a {rng.choice(ends)} ." for _ in range(n))
 
 
+def context_rows(inputs):
+    """The rows of weights that belong to the inputs at the four places around each word."""
+    return (inputs + 4097 * np.arange(4)).T
+
+
 def test_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
     model = P.model_from_counts(rng.integers(0, 50, P.TOKENS))
     every = np.arange(P.TOKENS)
-    around = np.tile(rng.integers(0, 4096, 4), (P.TOKENS, 1))
+    around = context_rows(np.tile(rng.integers(0, 4096, 4), (P.TOKENS, 1)))
     assert abs(np.exp(model.log_probabilities(around, every)).sum() - 1) < 1e-4
 
 
@@ -26,13 +30,13 @@ def test_words_of_one_class_are_told_apart_by_context():
     rng = np.random.default_rng(4)
     model = P.model_from_counts(np.ones(P.TOKENS))
     one, other = np.flatnonzero(model.token_class == model.token_class[9])[[0, -1]]
-    around = np.array([[5, 6, 7, 8], [15, 16, 17, 18]])
+    around = context_rows(np.array([[5, 6, 7, 8], [15, 16, 17, 18]]))
     for _ in range(200):
         kind = rng.integers(0, 2, 64)
-        model.learn(around[kind], np.where(kind, other, one), 0.5)
+        model.learn(around[:, kind], np.where(kind, other, one), 0.5)
     here, there = (model.log_probabilities(around, np.array([t, t])) for t in (one, other))
     assert here[0] > there[0] + 1 and there[1] > here[1] + 1
-    total = sum(np.exp(model.log_probabilities(np.tile(around[0], (P.TOKENS, 1)), np.arange(P.TOKENS))))
+    total = sum(np.exp(model.log_probabilities(np.tile(around[:, :1], (1, P.TOKENS)), np.arange(P.TOKENS))))
     assert abs(total - 1) < 1e-3
 
 
@@ -42,10 +46,10 @@ def test_fluent_text_scores_higher(spark):
     mixed = [" ".join(rng.permutation(t.split(" "))) for t in fluent[:40]]
     rows = [(i, t, 1) for i, t in enumerate(fluent)]
     corpus = spark.createDataFrame(rows + [(900, None, 1), (901, " ", None)], "doc_id long, text string, n_tokens int")
-    model = P.train(corpus)
+    model = P.train(P.encode_words(corpus))
     odd = [(900, None, 1), (901, "", None), (None, "the noun1", 1), (902, "word", 1), (902, "word", 1)]
     tested = spark.createDataFrame(rows[:40] + [(1000 + i, t, 1) for i, t in enumerate(mixed)] + odd, corpus.schema)
-    got = P.score_documents(tested, model).collect()
+    got = P.score_documents(P.encode_words(tested), model).collect()
     assert len(got) == 85
     score = {r.doc_id: r for r in got}
     assert all(score[i].mean_log_likelihood > score[1000 + i].mean_log_likelihood for i in range(40))
@@ -56,15 +60,54 @@ def test_fluent_text_scores_higher(spark):
 def test_every_word_is_learned_from(spark):
     texts = [" ".join(f"word{i}x{k}" for k in range(50)) for i in range(20)]
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    trained, untrained = P.train(corpus), P.model_from_counts(P.count_words(corpus))
-    ((_, _, block),) = text_blocks(pa.array(texts))
-    found = P.tokens(block)
-    moved = (trained.weights["rows"] != untrained.weights["rows"]).any(axis=1)
-    around = P.contexts(block, found)
-    assert all(moved[around[:, k] + k * (around.max() + 1)].all() for k in range(4))
-    assert moved[untrained.trees.steps(found)[1]].all()
+    words = P.encode_words(corpus)
+    trained, untrained = P.train(words), P.model_from_counts(P.count_words(words))
+    ((around, found),) = P.Words.of(pa.array([r.tokens for r in words.collect()], pa.binary())).slices(1 << 20)
+    assert len(found) == 1000
+    moved = (trained.weights != untrained.weights).any(axis=1)
+    assert moved[around].all() and moved[untrained.trees.steps(found)[1]].all()
+
+
+def plain_log_probability(model, text, i):
+    """Of one word of a text, decision by decision."""
+    rows = []
+    for k, shift in enumerate([-2, -1, 1, 2]):
+        inside = 0 <= i + shift < len(text)
+        rows.append(model.weights[k * 4097 + (text[i + shift] // 16 if inside else 4096)].astype(float))
+    hidden = np.tanh(sum(rows))
+    hidden[-1] = 1
+    total, token = 0.0, text[i]
+    first = 4 * 4097
+    for start, branch in [(first, model.token_class[token]), (first + 64 + 64 * model.token_class[token], model.token_group[token])]:
+        odds = np.exp(model.weights[start : start + 64].astype(float) @ hidden)
+        total += np.log(odds[branch] / odds.sum())
+    for at in range(model.trees.first[token], model.trees.first[token] + model.trees.length[token]):
+        goes_left = 1 / (1 + np.exp(-model.weights[model.trees.node[at]].astype(float) @ hidden))
+        total += np.log(goes_left if model.trees.left[at] else 1 - goes_left)
+    return total
+
+
+def test_scores_equal_a_plain_forward_pass(spark):
+    rng = np.random.default_rng(5)
+    texts = [sentences(rng, n) for n in (1, 7, 3)] + ["", "alone", None, "two words", "alone"]
+    words = P.encode_words(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
+    model = P.train(words)
+    scores = {r.doc_id: r.log_likelihood for r in P.score_documents(words, model).collect()}
+    for row in words.collect():
+        text = np.frombuffer(row.tokens, np.uint16).astype(int)
+        assert abs(scores[row.doc_id] - sum(plain_log_probability(model, text, i) for i in range(len(text)))) < 1e-2
+
+
+def test_a_long_text_is_scored_whole(spark):
+    rng = np.random.default_rng(6)
+    long = sentences(rng, 50_000)  # about 1.5 MB
+    words = P.encode_words(spark.createDataFrame([(1, long), (2, "short")], "doc_id long, text string"))
+    scores = {r.doc_id: r for r in P.score_documents(words, P.train(words)).collect()}
+    assert scores[1].n_tokens == 300_000 and scores[2].n_tokens == 1
+    assert np.isfinite(scores[1].log_likelihood)
 
 
 def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert P.score_documents(docs, P.train(docs)).count() == 0
+    words = P.encode_words(docs)
+    assert P.score_documents(words, P.train(words)).count() == 0
