@@ -140,10 +140,10 @@ class MaskedModel:
         hidden[:, -1] = 1  # meets the bias
         return hidden
 
-    def choices(self, found: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """The decisions for a class and for a group: (weight rows of the branches, numbers of the words, their branches)."""
+    def choices(self, found: np.ndarray) -> Iterator[tuple[slice, slice | np.ndarray, np.ndarray]]:
+        """The decisions for a class and for a group: (weight rows of the branches, the words, their branches)."""
         classes = self.token_class[found]
-        yield slice(_CLASS_ROWS, _GROUP_ROWS), np.arange(len(found)), classes
+        yield slice(_CLASS_ROWS, _GROUP_ROWS), slice(None), classes
         by_class = np.argsort(classes, kind="stable")
         edges = np.searchsorted(classes[by_class], np.arange(CLASSES + 1))
         for c in np.flatnonzero(np.diff(edges)):
@@ -155,8 +155,8 @@ class MaskedModel:
         """Of each word given its neighbours."""
         hidden, total = self.hidden(context), np.zeros(len(found))
         for rows, words, branch in self.choices(found):
-            chances = _softmax(self.weights[rows], hidden.take(words, axis=0))
-            total[words] += np.log(np.maximum(chances[branch, np.arange(len(words))], 1e-30))
+            chances = _softmax(self.weights[rows], hidden[words])
+            total[words] += np.log(np.maximum(chances[branch, np.arange(len(branch))], 1e-30))
         word, node, left = self.trees.steps(found)
         score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights.take(node, axis=0))
         lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
@@ -167,12 +167,12 @@ class MaskedModel:
         hidden = self.hidden(context)
         back = np.zeros_like(hidden)
         for rows, words, branch in self.choices(found):
-            weights, seen = self.weights[rows], hidden.take(words, axis=0)
+            weights, seen = self.weights[rows], hidden[words]
             error = -_softmax(weights, seen)
-            error[branch, np.arange(len(words))] += 1
+            error[branch, np.arange(len(branch))] += 1
             back[words] += error.T @ weights
-            weights += rate / max(len(words), _FULL_STEP_USES) * (error @ seen)
-            self.uses[rows] += len(words)
+            weights += rate / max(len(branch), _FULL_STEP_USES) * (error @ seen)
+            self.uses[rows] += len(branch)
         word, node, left = self.trees.steps(found)
         weights, seen = self.weights.take(node, axis=0), hidden.take(word, axis=0)
         missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
@@ -190,8 +190,12 @@ class MaskedModel:
 
 
 def _add_rows(total: np.ndarray, rows: np.ndarray, added: np.ndarray) -> None:
-    """Add each row of ``added`` to its row of ``total``; rows may repeat."""
-    np.add.at(total.reshape(-1), (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel(), added.ravel())
+    """Add each row of ``added`` to its row of ``total``; rows may repeat.
+
+    Arrays that were pickled carry a copy of their type, with which ``np.add.at`` is ten times slower; views have the type itself.
+    """
+    at = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    np.add.at(total.reshape(-1).view(np.float32), at.view(np.intp), added.ravel().view(np.float32))
 
 
 def token_trees(order: np.ndarray, mass: np.ndarray, groups: np.ndarray) -> tuple[TokenTrees, np.ndarray]:
