@@ -112,15 +112,6 @@ class TokenTrees:
         return word, self.node.take(at), self.left.take(at)
 
 
-def _softmax(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """Probabilities of the branches (rows) for each word (columns)."""
-    odds = weights @ hidden.T
-    odds -= odds.max(axis=0)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=0)
-    return odds
-
-
 @dataclass
 class MaskedModel:
     """Class and group of each token, the trees of the groups, and the network's weights.
@@ -140,23 +131,35 @@ class MaskedModel:
         hidden[:, -1] = 1  # meets the bias
         return hidden
 
-    def choices(self, found: np.ndarray) -> Iterator[tuple[slice, slice | np.ndarray, np.ndarray]]:
-        """The decisions for a class and for a group: (weight rows of the branches, the words, their branches)."""
+    def choices(self, found: np.ndarray) -> list[tuple[slice | np.ndarray, np.ndarray, list[tuple[slice, slice]]]]:
+        """The decisions for a class and for a group.
+
+        Each has the order in which it takes the words, their branches in that order, and the parts of the words that choose
+        among the same branches: (weight rows of the branches, words).
+        """
         classes = self.token_class[found]
-        yield slice(_CLASS_ROWS, _GROUP_ROWS), slice(None), classes
-        by_class = np.argsort(classes, kind="stable")
-        edges = np.searchsorted(classes[by_class], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(edges)):
-            words = by_class[edges[c] : edges[c + 1]]
-            first = _GROUP_ROWS + c * CLASSES
-            yield slice(first, first + CLASSES), words, self.token_group[found[words]]
+        by_class = np.argsort(classes.astype(np.int16), kind="stable")
+        edges = np.searchsorted(classes[by_class], np.arange(CLASSES + 1)).tolist()
+        rows = range(_GROUP_ROWS, _NODE_ROWS, CLASSES)
+        groups = [(slice(first, first + CLASSES), slice(low, high)) for first, low, high in zip(rows, edges, edges[1:]) if low < high]
+        return [(slice(None), classes, [(slice(_CLASS_ROWS, _GROUP_ROWS), slice(0, len(found)))]),
+                (by_class, self.token_group[found[by_class]], groups)]
+
+    def chances(self, hidden: np.ndarray, parts: list[tuple[slice, slice]]) -> np.ndarray:
+        """Probabilities of the branches (rows) for each word (columns)."""
+        odds = np.empty((CLASSES, len(hidden)), np.float32)
+        for rows, words in parts:
+            odds[:, words] = self.weights[rows] @ hidden[words].T
+        odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        odds /= odds.sum(axis=0)
+        return odds
 
     def log_probabilities(self, context: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Of each word given its neighbours."""
         hidden, total = self.hidden(context), np.zeros(len(found))
-        for rows, words, branch in self.choices(found):
-            chances = _softmax(self.weights[rows], hidden[words])
-            total[words] += np.log(np.maximum(chances[branch, np.arange(len(branch))], 1e-30))
+        for order, branch, parts in self.choices(found):
+            total[order] += np.log(np.maximum(self.chances(hidden[order], parts)[branch, np.arange(len(found))], 1e-30))
         word, node, left = self.trees.steps(found)
         score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights.take(node, axis=0))
         lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
@@ -166,13 +169,16 @@ class MaskedModel:
         """One step of gradient ascent on the log-probabilities of some words."""
         hidden = self.hidden(context)
         back = np.zeros_like(hidden)
-        for rows, words, branch in self.choices(found):
-            weights, seen = self.weights[rows], hidden[words]
-            error = -_softmax(weights, seen)
-            error[branch, np.arange(len(branch))] += 1
-            back[words] += error.T @ weights
-            weights += rate / max(len(branch), _FULL_STEP_USES) * (error @ seen)
-            self.uses[rows] += len(branch)
+        for order, branch, parts in self.choices(found):
+            seen, slope = hidden[order], np.empty_like(hidden)
+            excess = self.chances(seen, parts)
+            excess[branch, np.arange(len(found))] -= 1
+            for rows, words in parts:
+                weights, wrong, n = self.weights[rows], excess[:, words], words.stop - words.start
+                slope[words] = wrong.T @ weights
+                weights -= rate / max(n, _FULL_STEP_USES) * (wrong @ seen[words])
+                self.uses[rows] += n
+            back[order] -= slope
         word, node, left = self.trees.steps(found)
         weights, seen = self.weights.take(node, axis=0), hidden.take(word, axis=0)
         missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
@@ -192,10 +198,11 @@ class MaskedModel:
 def _add_rows(total: np.ndarray, rows: np.ndarray, added: np.ndarray) -> None:
     """Add each row of ``added`` to its row of ``total``; rows may repeat.
 
-    Arrays that were pickled carry a copy of their type, with which ``np.add.at`` is ten times slower; views have the type itself.
+    Two columns are added at once, as the parts of a complex number. Arrays that were pickled carry a copy of their type, with which
+    ``np.add.at`` is ten times slower; views have the type itself.
     """
-    at = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    np.add.at(total.reshape(-1).view(np.float32), at.view(np.intp), added.ravel().view(np.float32))
+    at = (rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+    np.add.at(total.reshape(-1).view(np.complex64), at.view(np.intp), added.ravel().view(np.complex64))
 
 
 def token_trees(order: np.ndarray, mass: np.ndarray, groups: np.ndarray) -> tuple[TokenTrees, np.ndarray]:

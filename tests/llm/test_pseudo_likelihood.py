@@ -111,3 +111,34 @@ def test_empty_corpus(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     words = P.encode_words(docs)
     assert P.score_documents(words, P.train(words)).count() == 0
+
+
+def test_a_learning_step_follows_the_gradient():
+    rng = np.random.default_rng(6)
+    model = P.model_from_counts(rng.integers(0, 50, P.TOKENS))
+    text = rng.integers(0, P.TOKENS, 12).tolist()
+    text[7] = text[2]
+    ((around, found),) = P.Words.of(pa.array([np.array(text, np.uint16).tobytes()], pa.binary())).slices(100)
+    before = model.weights.copy()
+    model.learn(around, found, 1.0)
+    moved, model.weights = model.weights - before, before
+    for row in np.flatnonzero(model.uses)[::9]:
+        for column in (0, P.WIDTH - 1):
+            value, totals = before[row, column], []
+            for shift in (-0.01, 0.01):
+                before[row, column] = value + shift
+                totals.append(sum(plain_log_probability(model, text, i) for i in range(len(text))))
+            before[row, column] = value
+            assert abs(moved[row, column] - (totals[1] - totals[0]) / 0.02 / 20) < 1e-4
+
+
+def test_words_of_all_classes_are_worked_on_together(monkeypatch):
+    rng = np.random.default_rng(7)
+    model = P.model_from_counts(np.ones(P.TOKENS))
+    found, around = rng.integers(0, P.TOKENS, 4000), context_rows(rng.integers(0, 4096, (4000, 4)))
+    assert len(set(model.token_class[found])) == P.CLASSES
+    passes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda *given, **named: passes.append(1) or exp(*given, **named))
+    model.learn(around, found, 1.0)
+    model.log_probabilities(around, found)
+    assert len(passes) < 10
