@@ -58,7 +58,7 @@ class PieceEncoder:
         return [[known[p] if p in known else fresh[p] for p in pieces] for pieces in cut]
 
 
-def _uncut(block: TextBlock) -> np.ndarray:
+def uncut_marks(block: TextBlock) -> np.ndarray:
     """Marks bytes at which white space meets white space or a special string may begin, and all rarer white space."""
     data = np.append(block.data, np.zeros(2, np.uint8))
     a, b, c = data[:-2], data[1:-1], data[2:]
@@ -78,11 +78,12 @@ class HashedPieces:
     """The ids of whole blocks of texts, looked up by the hashes of their pieces in a few array passes.
 
     ``encode_all`` gives the ids of each of many new pieces as bytes, in integers of the numpy type
-    ``kind``. A piece keeps the blank before it. Texts that may not be cut are one piece each.
+    ``kind``. A piece keeps the blank before it. Texts in which ``uncut`` marks a byte are one piece each.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], kind: str):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], kind: str, uncut: Callable[[TextBlock], np.ndarray] = uncut_marks):
         self.encode_all = encode_all
+        self.uncut = uncut
         self.hashes = np.zeros(0, np.uint64)
         self.first = self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, kind)
@@ -100,7 +101,7 @@ class HashedPieces:
     def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block's texts, and how many each text has."""
         begins = block.data == 32
-        for text in np.flatnonzero(block.count_per_text(_uncut(block))):
+        for text in np.flatnonzero(block.count_per_text(self.uncut(block))):
             begins[block.starts[text] : block.starts[text + 1]] = False
         begins[block.starts[:-1][np.diff(block.starts) > 0]] = True
         starts = np.flatnonzero(begins)

@@ -6,12 +6,14 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from fillmark.llm import alignment
 from fillmark.llm.bpe import byte_symbols
+from fillmark.llm.textblocks import text_blocks
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 ODD = [
@@ -78,3 +80,25 @@ def test_equals_a_plain_walk(spark, files):
 def test_no_documents(spark, files):
     aligned = alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert alignment.rate_links(aligned, alignment.count_links(aligned, 32_000), 32_000).count() == 0
+
+
+def test_new_words_are_encoded_together_and_known_ones_not_again(files, monkeypatch):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    words = [f"w{i}x" for i in range(2000)]
+    ((_, _, block),) = text_blocks(pa.array([" " + " ".join(words), " " + " ".join(reversed(words)), " ½ a"]))
+    aligner = alignment.Aligner(*files)
+    aligner.a = Counted(aligner.a)
+    first = [x.tolist() for x in aligner(block)]
+    assert aligner.a.texts <= len(words) / 20
+    before = aligner.a.texts
+    assert [x.tolist() for x in aligner(block)] == first
+    assert aligner.a.texts == before
+    monkeypatch.setattr(alignment, "_REMEMBERED_BYTES", 0)
+    assert [x.tolist() for x in aligner(block)] == [x.tolist() for x in aligner(block)] == first
