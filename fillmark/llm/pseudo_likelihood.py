@@ -54,6 +54,8 @@ _NODE_ROWS = _GROUP_ROWS + CLASSES * CLASSES
 #: A row of weights used less often than this in a batch moves by its share of so many uses.
 _FULL_STEP_USES = 20
 _SCORED_AT_ONCE = 1 << 13
+#: Words whose branches the processor's cache holds.
+_CACHED_WORDS = 512
 
 ENCODED = T.StructType([T.StructField("tokens", T.BinaryType())])
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("log_likelihood", T.DoubleType()),
@@ -127,58 +129,79 @@ class MaskedModel:
     uses: np.ndarray
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        hidden = np.tanh(sum(self.weights.take(rows, axis=0) for rows in context))
+        first, *others = context
+        hidden = self.weights.take(first, axis=0)
+        for rows in others:
+            hidden += self.weights.take(rows, axis=0)
+        np.tanh(hidden, out=hidden)
         hidden[:, -1] = 1  # meets the bias
         return hidden
 
-    def choices(self, found: np.ndarray) -> list[tuple[slice | np.ndarray, np.ndarray, list[tuple[slice, slice]]]]:
-        """The decisions for a class and for a group.
+    def by_class(self, found: np.ndarray) -> np.ndarray:
+        """The order that puts words of the same class together."""
+        return np.argsort(self.token_class.take(found).astype(np.int16), kind="stable")
 
-        Each has the order in which it takes the words, their branches in that order, and the parts of the words that choose
-        among the same branches: (weight rows of the branches, words).
+    def choices(self, found: np.ndarray) -> list[tuple[np.ndarray, list[tuple[slice, slice]]]]:
+        """The decisions for a class and for a group, for words in order of class.
+
+        Each has the words' branches, and the parts of the words that choose among the same branches: (weight rows of the branches, words).
         """
-        classes = self.token_class[found]
-        by_class = np.argsort(classes.astype(np.int16), kind="stable")
-        edges = np.searchsorted(classes[by_class], np.arange(CLASSES + 1)).tolist()
+        classes = self.token_class.take(found)
+        edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
         rows = range(_GROUP_ROWS, _NODE_ROWS, CLASSES)
         groups = [(slice(first, first + CLASSES), slice(low, high)) for first, low, high in zip(rows, edges, edges[1:]) if low < high]
-        return [(slice(None), classes, [(slice(_CLASS_ROWS, _GROUP_ROWS), slice(0, len(found)))]),
-                (by_class, self.token_group[found[by_class]], groups)]
+        return [(classes, [(slice(_CLASS_ROWS, _GROUP_ROWS), slice(0, len(found)))]), (self.token_group.take(found), groups)]
 
-    def chances(self, hidden: np.ndarray, parts: list[tuple[slice, slice]]) -> np.ndarray:
-        """Probabilities of the branches (rows) for each word (columns)."""
-        odds = np.empty((CLASSES, len(hidden)), np.float32)
+    def chances(self, hidden: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word (row) the chances of its branches, not yet divided by their sum, and that sum."""
+        odds = np.empty((len(hidden), CLASSES), np.float32)
         for rows, words in parts:
-            odds[:, words] = self.weights[rows] @ hidden[words].T
-        odds -= odds.max(axis=0)
+            weights = self.weights[rows].T.copy()
+            for some in _cached(words):
+                np.matmul(hidden[some], weights, out=odds[some])
+        # Hidden values lie between -1 and 1, so this bounds the odds; only steep ones could overflow.
+        if np.abs(self.weights[_CLASS_ROWS:_NODE_ROWS]).sum(axis=1).max() > 80:
+            odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, out=odds)
-        odds /= odds.sum(axis=0)
-        return odds
+        return odds, odds @ np.ones(CLASSES, np.float32)
 
     def log_probabilities(self, context: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Of each word given its neighbours."""
+        order = self.by_class(found)
+        context, found = context.take(order, axis=1), found.take(order)
         hidden, total = self.hidden(context), np.zeros(len(found))
-        for order, branch, parts in self.choices(found):
-            total[order] += np.log(np.maximum(self.chances(hidden[order], parts)[branch, np.arange(len(found))], 1e-30))
+        first_branch = np.arange(len(found)) * CLASSES
+        for branch, parts in self.choices(found):
+            chances, sums = self.chances(hidden, parts)
+            total += np.log(np.maximum(chances.ravel()[first_branch + branch] / sums, 1e-30))
         word, node, left = self.trees.steps(found)
         score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights.take(node, axis=0))
         lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
-        return total - np.bincount(word, weights=lost, minlength=len(found))
+        total -= np.bincount(word, weights=lost, minlength=len(found))
+        result = np.empty_like(total)
+        result[order] = total
+        return result
 
     def learn(self, context: np.ndarray, found: np.ndarray, rate: float) -> None:
         """One step of gradient ascent on the log-probabilities of some words."""
+        order = self.by_class(found)
+        context, found = context.take(order, axis=1), found.take(order)
         hidden = self.hidden(context)
-        back = np.zeros_like(hidden)
-        for order, branch, parts in self.choices(found):
-            seen, slope = hidden[order], np.empty_like(hidden)
-            excess = self.chances(seen, parts)
-            excess[branch, np.arange(len(found))] -= 1
+        back, first_branch = np.zeros_like(hidden), np.arange(len(found)) * CLASSES
+        for branch, parts in self.choices(found):
+            excess, sums = self.chances(hidden, parts)
+            excess.ravel()[first_branch + branch] -= sums
+            share = np.repeat(1 / sums, WIDTH).reshape(hidden.shape)
+            slope, seen = np.empty_like(hidden), hidden * share
             for rows, words in parts:
-                weights, wrong, n = self.weights[rows], excess[:, words], words.stop - words.start
-                slope[words] = wrong.T @ weights
-                weights -= rate / max(n, _FULL_STEP_USES) * (wrong @ seen[words])
+                weights, move, n = self.weights[rows], 0, words.stop - words.start
+                for some in _cached(words):
+                    np.matmul(excess[some], weights, out=slope[some])
+                    move = move + seen[some].T @ excess[some]
+                weights -= rate / max(n, _FULL_STEP_USES) * move.T
                 self.uses[rows] += n
-            back[order] -= slope
+            slope *= share
+            back -= slope
         word, node, left = self.trees.steps(found)
         weights, seen = self.weights.take(node, axis=0), hidden.take(word, axis=0)
         missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
@@ -189,20 +212,31 @@ class MaskedModel:
         uses = np.bincount(np.concatenate([*context, node]), minlength=len(self.weights))
         self.uses += uses
         step = (rate / np.maximum(uses, _FULL_STEP_USES)).astype(np.float32)
+        moves = np.zeros((_CLASS_ROWS, WIDTH), np.float32)
         for rows in context:
-            _add_rows(self.weights, rows, back * step.take(rows)[:, None])
+            _add_rows(moves, rows, back)
+        moves *= step[:_CLASS_ROWS, None]
+        self.weights[:_CLASS_ROWS] += moves
         seen *= missed * step.take(node)[:, None]
         _add_rows(self.weights, node, seen)
 
 
+def _cached(words: slice) -> Iterator[slice]:
+    """Some of the words at a time, for products that slow down on longer arrays."""
+    for first in range(words.start, words.stop, _CACHED_WORDS):
+        yield slice(first, min(first + _CACHED_WORDS, words.stop))
+
+
 def _add_rows(total: np.ndarray, rows: np.ndarray, added: np.ndarray) -> None:
     """Add each row of ``added`` to its row of ``total``; rows may repeat.
 
     Two columns are added at once, as the parts of a complex number. Arrays that were pickled carry a copy of their type, with which
     ``np.add.at`` is ten times slower; views have the type itself.
     """
-    at = (rows[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
-    np.add.at(total.reshape(-1).view(np.complex64), at.view(np.intp), added.ravel().view(np.complex64))
+    first, at = rows * (WIDTH // 2), np.empty((len(rows), WIDTH // 2), np.intp)
+    for k in range(WIDTH // 2):
+        np.add(first, k, out=at[:, k])
+    np.add.at(total.reshape(-1).view(np.complex64), at.ravel(), added.ravel().view(np.complex64))
 
 
 def token_trees(order: np.ndarray, mass: np.ndarray, groups: np.ndarray) -> tuple[TokenTrees, np.ndarray]:

@@ -142,3 +142,21 @@ def test_words_of_all_classes_are_worked_on_together(monkeypatch):
     model.learn(around, found, 1.0)
     model.log_probabilities(around, found)
     assert len(passes) < 10
+
+
+def test_branches_are_multiplied_a_few_words_at_a_time(monkeypatch):
+    rng = np.random.default_rng(8)
+    model = P.model_from_counts(np.ones(P.TOKENS))
+    found, around = rng.integers(0, P.TOKENS, 4000), context_rows(rng.integers(0, 4096, (4000, 4)))
+    lengths, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, *given, **named: lengths.append(len(a)) or matmul(a, *given, **named))
+    model.learn(around, found, 1.0)
+    assert lengths and max(lengths) <= 512
+
+
+def test_steep_weights_do_not_overflow():
+    rng = np.random.default_rng(9)
+    model = P.model_from_counts(rng.integers(0, 50, P.TOKENS))
+    model.weights *= 60
+    around = context_rows(np.tile(rng.integers(0, 4096, 4), (P.TOKENS, 1)))
+    assert abs(np.exp(model.log_probabilities(around, np.arange(P.TOKENS))).sum() - 1) < 1e-3
