@@ -54,6 +54,8 @@ _NODE_ROWS = _GROUP_ROWS + CLASSES * CLASSES
 #: A row of weights used less often than this in a batch moves by its share of so many uses.
 _FULL_STEP_USES = 20
 _SCORED_AT_ONCE = 1 << 13
+#: Odds in powers of two, which numpy raises faster than those of e.
+_BITS = np.float32(np.log2(np.e))
 #: Words whose branches the processor's cache holds.
 _CACHED_WORDS = 512
 
@@ -106,12 +108,17 @@ class TokenTrees:
     node: np.ndarray
     left: np.ndarray
 
-    def steps(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of all words in turn: (number of the word, node, left)."""
-        length = self.length[found]
-        word = np.repeat(np.arange(len(found)), length)
-        at = np.arange(len(word)) + (self.first[found] - np.cumsum(length) + length).take(word)
-        return word, self.node.take(at), self.left.take(at)
+    def steps(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        """The steps to all words: (order of the words by length of way, node, left, how many words take a first step, a second and so on).
+
+        All first steps come first, then all second ones. The longest ways lead, so the words that go further are the first in that order.
+        """
+        length = self.length.take(found)
+        order = np.argsort(-length.astype(np.int16), kind="stable")
+        first = self.first.take(found.take(order))
+        going = (len(found) - np.cumsum(np.bincount(length))).tolist()
+        at = np.concatenate([first[:n] + k for k, n in enumerate(going)])
+        return order, self.node.take(at), self.left.take(at), going
 
 
 @dataclass
@@ -141,43 +148,36 @@ class MaskedModel:
         """The order that puts words of the same class together."""
         return np.argsort(self.token_class.take(found).astype(np.int16), kind="stable")
 
-    def choices(self, found: np.ndarray) -> list[tuple[np.ndarray, list[tuple[slice, slice]]]]:
+    def choices(self, found: np.ndarray) -> list[tuple[np.ndarray, list[tuple[int, slice]]]]:
         """The decisions for a class and for a group, for words in order of class.
 
-        Each has the words' branches, and the parts of the words that choose among the same branches: (weight rows of the branches, words).
+        Each has the words' branches, and the parts of the words that choose among the same branches: (number of the choice, words).
+        Choice 0 is that of a class; those of the groups of each class follow.
         """
         classes = self.token_class.take(found)
         edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-        rows = range(_GROUP_ROWS, _NODE_ROWS, CLASSES)
-        groups = [(slice(first, first + CLASSES), slice(low, high)) for first, low, high in zip(rows, edges, edges[1:]) if low < high]
-        return [(classes, [(slice(_CLASS_ROWS, _GROUP_ROWS), slice(0, len(found)))]), (self.token_group.take(found), groups)]
-
-    def chances(self, hidden: np.ndarray, parts: list[tuple[slice, slice]]) -> tuple[np.ndarray, np.ndarray]:
-        """For each word (row) the chances of its branches, not yet divided by their sum, and that sum."""
-        odds = np.empty((len(hidden), CLASSES), np.float32)
-        for rows, words in parts:
-            weights = self.weights[rows].T.copy()
-            for some in _cached(words):
-                np.matmul(hidden[some], weights, out=odds[some])
-        # Hidden values lie between -1 and 1, so this bounds the odds; only steep ones could overflow.
-        if np.abs(self.weights[_CLASS_ROWS:_NODE_ROWS]).sum(axis=1).max() > 80:
-            odds -= odds.max(axis=1, keepdims=True)
-        np.exp(odds, out=odds)
-        return odds, odds @ np.ones(CLASSES, np.float32)
+        groups = [(k, slice(low, high)) for k, (low, high) in enumerate(zip(edges, edges[1:]), 1) if low < high]
+        return [(classes, [(0, slice(0, len(found)))]), (self.token_group.take(found), groups)]
+
+    def branches(self) -> tuple[np.ndarray, bool]:
+        """For each choice the weights of its branches, ready for :func:`chances`, and whether their odds could overflow."""
+        weights = _by_choice(self.weights).transpose(0, 2, 1)
+        # Hidden values lie between -1 and 1, so this bounds the odds.
+        return np.multiply(weights, _BITS, order="C"), np.abs(weights).sum(axis=1).max() > 80
 
     def log_probabilities(self, context: np.ndarray, found: np.ndarray) -> np.ndarray:
         """Of each word given its neighbours."""
         order = self.by_class(found)
         context, found = context.take(order, axis=1), found.take(order)
-        hidden, total = self.hidden(context), np.zeros(len(found))
+        hidden, total, branches = self.hidden(context), np.zeros(len(found)), self.branches()
         first_branch = np.arange(len(found)) * CLASSES
         for branch, parts in self.choices(found):
-            chances, sums = self.chances(hidden, parts)
-            total += np.log(np.maximum(chances.ravel()[first_branch + branch] / sums, 1e-30))
-        word, node, left = self.trees.steps(found)
-        score = np.einsum("ij,ij->i", hidden.take(word, axis=0), self.weights.take(node, axis=0))
+            odds, sums = chances(hidden, parts, *branches)
+            total += np.log(np.maximum(odds.ravel()[first_branch + branch] / sums, 1e-30))
+        by_way, node, left, going = self.trees.steps(found)
+        score = np.einsum("ij,ij->i", _first_rows(hidden.take(by_way, axis=0), going), self.weights.take(node, axis=0))
         lost = np.log(1 + np.exp(np.minimum(np.where(left, -score, score), 80)))
-        total -= np.bincount(word, weights=lost, minlength=len(found))
+        total[by_way] -= _sum_steps(lost, going, len(found))
         result = np.empty_like(total)
         result[order] = total
         return result
@@ -187,40 +187,83 @@ class MaskedModel:
         order = self.by_class(found)
         context, found = context.take(order, axis=1), found.take(order)
         hidden = self.hidden(context)
-        back, first_branch = np.zeros_like(hidden), np.arange(len(found)) * CLASSES
+        by_way, node, left, going = self.trees.steps(found)
+        uses = np.bincount(node, minlength=len(self.weights))
+        uses[:_CLASS_ROWS] = np.bincount(context.ravel(), minlength=_CLASS_ROWS)
+        uses[_CLASS_ROWS:_GROUP_ROWS] = len(found)
+        uses[_GROUP_ROWS:_NODE_ROWS] = np.repeat(np.bincount(self.token_class.take(found), minlength=CLASSES), CLASSES)
+        moves, branches = np.zeros((_NODE_ROWS, WIDTH), np.float32), self.branches()
+
+        seen, weights = _first_rows(hidden.take(by_way, axis=0), going), self.weights.take(node, axis=0)
+        missed = left - (0.5 + 0.5 * np.tanh(0.5 * np.einsum("ij,ij->i", seen, weights)))
+        weights *= _widened(missed)
+        turned = np.empty_like(by_way)
+        turned[by_way] = np.arange(len(found))
+        back = _sum_steps(weights, going, len(found)).take(turned, axis=0)
+        choice_weights, choice_moves = _by_choice(self.weights), _by_choice(moves)
+        first_branch = np.arange(len(found)) * CLASSES
         for branch, parts in self.choices(found):
-            excess, sums = self.chances(hidden, parts)
+            excess, sums = chances(hidden, parts, *branches)
             excess.ravel()[first_branch + branch] -= sums
-            share = np.repeat(1 / sums, WIDTH).reshape(hidden.shape)
-            slope, seen = np.empty_like(hidden), hidden * share
-            for rows, words in parts:
-                weights, move, n = self.weights[rows], 0, words.stop - words.start
+            share = _widened(1 / sums)
+            slope, shared = np.empty_like(hidden), hidden * share
+            for k, words in parts:
+                weights, move = choice_weights[k], choice_moves[k]
                 for some in _cached(words):
-                    np.matmul(excess[some], weights, out=slope[some])
-                    move = move + seen[some].T @ excess[some]
-                weights -= rate / max(n, _FULL_STEP_USES) * move.T
-                self.uses[rows] += n
+                    few = excess[some]
+                    np.matmul(few, weights, out=slope[some])
+                    move -= few.T @ shared[some]
             slope *= share
             back -= slope
-        word, node, left = self.trees.steps(found)
-        weights, seen = self.weights.take(node, axis=0), hidden.take(word, axis=0)
-        missed = left - 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", seen, weights), 80)))
-        missed = missed[:, None]
-        _add_rows(back, word, weights * missed)
         back *= 1 - hidden**2
-        # A row moves with the words that use it: by the sum of a few steps, by the mean of many.
-        uses = np.bincount(np.concatenate([*context, node]), minlength=len(self.weights))
-        self.uses += uses
-        step = (rate / np.maximum(uses, _FULL_STEP_USES)).astype(np.float32)
-        moves = np.zeros((_CLASS_ROWS, WIDTH), np.float32)
         for rows in context:
             _add_rows(moves, rows, back)
-        moves *= step[:_CLASS_ROWS, None]
-        self.weights[:_CLASS_ROWS] += moves
-        seen *= missed * step.take(node)[:, None]
+
+        # A row moves with the words that use it: by the sum of a few steps, by the mean of many.
+        self.uses += uses
+        step = lambda uses: (rate / np.maximum(uses, _FULL_STEP_USES)).astype(np.float32)
+        moves *= _widened(step(uses[:_NODE_ROWS]))
+        self.weights[:_NODE_ROWS] += moves
+        seen *= _widened(missed * step(uses.take(node)))
         _add_rows(self.weights, node, seen)
 
 
+def _first_rows(rows: np.ndarray, going: list[int]) -> np.ndarray:
+    """The first rows again and again, as many each time as ``going`` says."""
+    return np.concatenate([rows[:n] for n in going])
+
+
+def _sum_steps(each: np.ndarray, going: list[int], words: int) -> np.ndarray:
+    """Sum what belongs to the steps of each word."""
+    total, end = np.zeros((words, *each.shape[1:]), each.dtype), 0
+    for n in going:
+        total[:n] += each[end : end + n]
+        end += n
+    return total
+
+
+def _widened(column: np.ndarray) -> np.ndarray:
+    """The column once for each column of the weights."""
+    return np.repeat(column, WIDTH).reshape(-1, WIDTH)
+
+
+def _by_choice(rows: np.ndarray) -> np.ndarray:
+    """The rows of the classes, then those of the groups of each class."""
+    return rows[_CLASS_ROWS:_NODE_ROWS].reshape(-1, CLASSES, WIDTH)
+
+
+def chances(hidden: np.ndarray, parts: list[tuple[int, slice]], branches: np.ndarray, steep: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each word (row) the chances of its branches, not yet divided by their sum, and that sum."""
+    odds = np.empty((len(hidden), CLASSES), np.float32)
+    for k, words in parts:
+        for some in _cached(words):
+            np.matmul(hidden[some], branches[k], out=odds[some])
+    if steep:
+        odds -= odds.max(axis=1, keepdims=True)
+    np.exp2(odds, out=odds)
+    return odds, odds @ np.ones(CLASSES, np.float32)
+
+
 def _cached(words: slice) -> Iterator[slice]:
     """Some of the words at a time, for products that slow down on longer arrays."""
     for first in range(words.start, words.stop, _CACHED_WORDS):
@@ -233,10 +276,9 @@ def _add_rows(total: np.ndarray, rows: np.ndarray, added: np.ndarray) -> None:
     Two columns are added at once, as the parts of a complex number. Arrays that were pickled carry a copy of their type, with which
     ``np.add.at`` is ten times slower; views have the type itself.
     """
-    first, at = rows * (WIDTH // 2), np.empty((len(rows), WIDTH // 2), np.intp)
+    total, added, first = total.reshape(-1).view(np.complex64), added.view(np.complex64), rows * (WIDTH // 2)
     for k in range(WIDTH // 2):
-        np.add(first, k, out=at[:, k])
-    np.add.at(total.reshape(-1).view(np.complex64), at.ravel(), added.ravel().view(np.complex64))
+        np.add.at(total[k:], first, added[:, k])
 
 
 def token_trees(order: np.ndarray, mass: np.ndarray, groups: np.ndarray) -> tuple[TokenTrees, np.ndarray]:

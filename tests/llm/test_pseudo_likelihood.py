@@ -137,11 +137,13 @@ def test_words_of_all_classes_are_worked_on_together(monkeypatch):
     model = P.model_from_counts(np.ones(P.TOKENS))
     found, around = rng.integers(0, P.TOKENS, 4000), context_rows(rng.integers(0, 4096, (4000, 4)))
     assert len(set(model.token_class[found])) == P.CLASSES
-    passes, exp = [], np.exp
-    monkeypatch.setattr(np, "exp", lambda *given, **named: passes.append(1) or exp(*given, **named))
+    passes = []
+    for name in ("exp", "exp2"):
+        raised = getattr(np, name)
+        monkeypatch.setattr(np, name, lambda *given, raised=raised, **named: passes.append(1) or raised(*given, **named))
     model.learn(around, found, 1.0)
     model.log_probabilities(around, found)
-    assert len(passes) < 10
+    assert 0 < len(passes) < 10
 
 
 def test_branches_are_multiplied_a_few_words_at_a_time(monkeypatch):
@@ -154,6 +156,31 @@ def test_branches_are_multiplied_a_few_words_at_a_time(monkeypatch):
     assert lengths and max(lengths) <= 512
 
 
+def test_only_rows_of_weights_get_scattered_additions(monkeypatch):
+    rng = np.random.default_rng(10)
+    model = P.model_from_counts(rng.integers(0, 50, P.TOKENS))
+    found, around = rng.integers(0, P.TOKENS, 500), context_rows(rng.integers(0, 4096, (500, 4)))
+
+    class Add:
+        """Addition that counts what is added in scattered places."""
+        scattered, add = 0, np.add
+
+        def __getattr__(self, name):
+            return getattr(self.add, name)
+
+        def __call__(self, *given, **named):
+            return self.add(*given, **named)
+
+        def at(self, total, rows, added):
+            self.scattered += added.nbytes
+            self.add.at(total, rows, added)
+
+    monkeypatch.setattr(np, "add", Add())
+    model.learn(around, found, 1.0)
+    # Each word moves the rows of its four neighbours, and those of the steps to it.
+    assert np.add.scattered == (4 * 500 + model.trees.length[found].sum()) * P.WIDTH * 4
+
+
 def test_steep_weights_do_not_overflow():
     rng = np.random.default_rng(9)
     model = P.model_from_counts(rng.integers(0, 50, P.TOKENS))
