@@ -31,6 +31,7 @@ from functools import lru_cache
 from itertools import islice
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -41,8 +42,12 @@ from fillmark.llm.mapping import add_text_columns
 
 ship_by_value(__name__)
 
-#: Space-separated pieces of text whose tokens a task remembers; others are encoded each time.
-REMEMBERED_PIECES = 400_000
+#: Words whose tokens a task remembers; others are encoded each time. About 250 bytes each.
+REMEMBERED_WORDS = 200_000
+#: The same for space-separated pieces of text. They are quickly put together from known words, so fewer are worth their memory.
+REMEMBERED_PIECES = 50_000
+#: Tokens of a text that are decoded in one go.
+DECODED_AT_ONCE = 10_000
 
 RESULT = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()),
                        T.StructField("decoded_sha256", T.StringType())])
@@ -154,12 +159,10 @@ class Tokenizer:
                 low = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 yield from _split_at_spaces(low)
 
-    def piece_ids(self, piece: str | int, word_ids=None) -> list[int]:
-        """The ids of one piece. ``word_ids`` may be a version of :meth:`word_ids` that remembers."""
+    def piece_ids(self, piece: str | int) -> list[int]:
         if isinstance(piece, int):
             return [piece]
-        find = word_ids or self.word_ids
-        return [i for word in self.words.findall(piece) for i in find(word)]
+        return [i for word in self.words.findall(piece) for i in self.word_ids(word)]
 
     def encode(self, text: str | None) -> list[int]:
         return [i for piece in self.pieces(text or "") for i in self.piece_ids(piece)]
@@ -187,44 +190,52 @@ class Decoder:
 
     def _token_bytes(self, token: int) -> bytes:
         name, end = self.tokenizer.names[token], self.tokenizer.end
-        if not self.plain:
-            name, self.begun = " " * self.begun + name, True
-            return name.encode()
         if name in self.tokenizer.special:
             return name.encode()
         return bytes(map(self.tokenizer.symbols.index, name.removesuffix(end))) + b" " * name.endswith(end)
 
     def feed(self, ids: Iterable[int]) -> str:
         """The text that these ids complete."""
-        return self.state.decode(b"".join(map(self._token_bytes, ids)))
+        if self.plain:
+            return self.state.decode(b"".join(map(self._token_bytes, ids)))
+        names = [""] * self.begun + [self.tokenizer.names[i] for i in ids]
+        self.begun = bool(names)
+        return " ".join(names)
 
     def finish(self) -> str:
         """What an unfinished character at the end leaves."""
         return self.state.decode(b"", final=True)
 
 
+def _pack(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def _digests(source: str):
     tokenizer = Tokenizer(source)
-    word_ids = lru_cache(REMEMBERED_PIECES)(tokenizer.word_ids)
+    # Remembered as bytes, which take a fraction of the memory of lists.
+    word_code = lru_cache(REMEMBERED_WORDS)(lambda word: _pack(tokenizer.word_ids(word)))
 
-    def coded(piece: str | int) -> tuple[bytes, bytes]:
-        """The ids of a piece as bytes, and the text decoded from them."""
-        ids = tokenizer.piece_ids(piece, word_ids if isinstance(piece, str) and len(piece) < 100 else None)
-        decoder = Decoder(tokenizer)
-        return pack(f"<{len(ids)}I", *ids), (decoder.feed(ids) + decoder.finish()).encode()
+    def piece_code(piece: str | int) -> bytes:
+        if isinstance(piece, int) or len(piece) >= 100:
+            return _pack(tokenizer.piece_ids(piece))
+        return b"".join(map(word_code, tokenizer.words.findall(piece)))
 
-    remembered = lru_cache(REMEMBERED_PIECES)(coded)
+    remembered = lru_cache(REMEMBERED_PIECES)(piece_code)
 
     def digest(column: pa.Array) -> list[list]:
         counts, ids_digests, text_digests = [], [], []
         for text in column:
             pieces = list(tokenizer.pieces(text.as_py() or ""))
             longest = max((len(p) for p in pieces if isinstance(p, str)), default=0)
-            both = list(map(remembered if longest < 100 else coded, pieces))
-            ids = b"".join([x[0] for x in both])
-            counts.append(len(ids) // 4)
+            ids = b"".join(map(remembered if longest < 100 else piece_code, pieces))
+            tokens, decoder, decoded = np.frombuffer(ids, "<u4"), Decoder(tokenizer), hashlib.sha256()
+            for i in range(0, len(tokens), DECODED_AT_ONCE):
+                decoded.update(decoder.feed(tokens[i : i + DECODED_AT_ONCE].tolist()).encode())
+            decoded.update(decoder.finish().encode())
+            counts.append(len(tokens))
             ids_digests.append(hashlib.sha256(ids).hexdigest())
-            text_digests.append(hashlib.sha256(b" ".join([x[1] for x in both if x[1]])).hexdigest())
+            text_digests.append(decoded.hexdigest())
         return [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
 
     return digest

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
+from itertools import islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -77,3 +80,16 @@ def test_documents(spark, source):
     assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
     assert {r.doc_id: len(r.ids) for r in bpe.token_arrays(docs, source).collect()} == {r[0]: r[1] for r in got}
     assert bpe.encode_and_decode(docs.limit(0), source).count() == 0
+
+
+def test_remembered_words_take_little_memory(source):
+    words = map("".join, product("abcdefghijklmnopqrstuvwxyz", repeat=4))
+    texts = [" ".join(islice(words, 1000)) for _ in range(150)]
+    digest = bpe._digests(source)
+    tracemalloc.start()
+    try:
+        digest(pa.array(texts))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 60e6, held
